@@ -11,8 +11,7 @@ from cuvee.functions.text import parse_price_server as price_server
 from cuvee.functions.text import parse_score_comma, parse_score_server
 from cuvee.operators import listings as ops
 from cuvee.operators.listings import with_store_filled
-from cuvee.operators.notes import attach_personal, reset_aware_fold
-from cuvee.plans.common import Tables, default_device
+from cuvee.plans.common import Tables
 
 
 def ingest_shop_listings(spark: SparkSession, base: str) -> DataFrame:
@@ -175,15 +174,3 @@ SELECT l.row_id,
   lower(l.type) AS type_key
 FROM shop_listings l LEFT JOIN shops s USING (source)
 """
-
-
-def display_labels(spark: SparkSession, base: str, device_id: int | None = None) -> DataFrame:
-    t = Tables(spark, base)
-    device = default_device(t) if device_id is None else device_id
-    rows = attach_personal(t.listings(), reset_aware_fold(t.note_events()), device)
-    return rows.select(
-        "row_id",
-        display.price_label("price").alias("price_label"),
-        display.personal_label("personal").alias("personal_label"),
-        display.star_bar("personal").alias("stars"),
-    )
