@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Unicode white space (the White_Space property): ASCII tab..carriage return, space, next line, no-break
 # space, ogham space, en quad..hair space, line and paragraph separators, narrow no-break space, medium
@@ -87,7 +88,7 @@ def nfc(c: Column | str) -> Column:
     return _nfc_udf(col_of(c))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc_udf(s):
     import unicodedata
 

@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 NOTE_BODY = T.StructType(
     [T.StructField("pairings", T.ArrayType(T.StringType())), T.StructField("description", T.StringType())]
 )
-EMPTY_TAGS = F.array().cast("array<string>")
+def empty_tags():
+    """An empty list of pairing tags."""
+    return F.array().cast("array<string>")
 NAMED_ACTIONS = ["patch", "put_notes", "rate"]
 BODY_ACTIONS = ["patch", "put_notes"]
 NOTES_RESETS = ["reset_notes", "reset_all"]
@@ -85,7 +87,7 @@ def finish_patches(partials: DataFrame) -> DataFrame:
     """name, pairings, description from patch partial state; a field no patch carried gets its default."""
     return partials.select(
         "name",
-        F.when(F.col("p_ord").isNull(), EMPTY_TAGS).otherwise(F.col("p_val.v")).alias("pairings"),
+        F.when(F.col("p_ord").isNull(), empty_tags()).otherwise(F.col("p_val.v")).alias("pairings"),
         F.when(F.col("d_ord").isNull(), F.lit("")).otherwise(F.col("d_val.v")).alias("description"),
     )
 
@@ -104,7 +106,7 @@ def device_partials(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     notes = _with_body(valid.filter(F.col("action") == "put_notes")).withColumn(
         "_v",
         F.struct(
-            F.when(F.col("_has_p"), F.col("_b.pairings")).otherwise(EMPTY_TAGS).alias("pairings"),
+            F.when(F.col("_has_p"), F.col("_b.pairings")).otherwise(empty_tags()).alias("pairings"),
             F.when(F.col("_has_d"), F.col("_b.description")).otherwise(F.lit("")).alias("description"),
             F.lit(None).cast("int").alias("rating"),
         ),
@@ -177,7 +179,7 @@ def attach_server_notes(listings: DataFrame, server: DataFrame) -> DataFrame:
     j = listings.join(s, "name", "left")
     return j.withColumns(
         {
-            "pairings": F.when(F.col("_m"), F.col("_p")).otherwise(EMPTY_TAGS),
+            "pairings": F.when(F.col("_m"), F.col("_p")).otherwise(empty_tags()),
             "description": F.when(F.col("_m"), F.col("_d")).otherwise(F.lit("")),
         }
     ).drop("_p", "_d", "_m")
@@ -186,7 +188,7 @@ def attach_server_notes(listings: DataFrame, server: DataFrame) -> DataFrame:
 def override_with_device_notes(annotated: DataFrame, folded: DataFrame, device_id) -> DataFrame:
     """Where the device has notes for the exact name, its pairings (null as []) replace the server's."""
     d = device_notes(folded).filter(F.col("device_id") == device_id)
-    d = d.select("name", F.coalesce("pairings", EMPTY_TAGS).alias("_dp"), F.lit(True).alias("_m"))
+    d = d.select("name", F.coalesce("pairings", empty_tags()).alias("_dp"), F.lit(True).alias("_m"))
     j = annotated.join(d, "name", "left")
     return j.withColumn("pairings", F.when(F.col("_m"), F.col("_dp")).otherwise(F.col("pairings"))).drop("_dp", "_m")
 

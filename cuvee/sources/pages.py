@@ -224,7 +224,7 @@ TILE_JSON = T.StructType(
 )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def html_unescape(s: pd.Series) -> pd.Series:
     """HTML entity decoding (named and numeric references), as a browser or parser decodes them."""
     import html
