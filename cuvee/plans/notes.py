@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cuvee.functions import display
 from cuvee.operators import notes
 from cuvee.plans.common import Tables, default_device
+from cuvee.sources import notes_store as store
 
 # ---- reference SQL fragments -------------------------------------------------------------------------
 
@@ -223,3 +224,16 @@ SELECT l.row_id, '€' || coalesce(l.price, '') AS price_label,
   repeat('★', least(greatest(p.personal, 0), 5)) || repeat('☆', 5 - least(greatest(p.personal, 0), 5)) AS stars
 FROM shop_listings l JOIN ({ANNOTATE_PERSONAL_SCORES_SQL}) p USING (row_id)
 """
+
+
+def parse_notes_store(spark: SparkSession, base: str) -> DataFrame:
+    return store.parse_notes_store(Tables(spark, base).snapshots())
+
+
+def notes_store_report(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshots that could not be read (empty, truncated or not a JSON object)."""
+    return store.snapshot_status(Tables(spark, base).snapshots()).filter(~F.col("readable"))
+
+
+def latest_notes_store(spark: SparkSession, base: str) -> DataFrame:
+    return store.latest_notes_store(Tables(spark, base).snapshots())

@@ -188,17 +188,19 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         price = _first(b.get("p_testid"), b.get("p_amount"))
                         link = b.get("first_a")
                         image = src if src is not None else PLACEHOLDER_IMAGE
-                    if name is None:
-                        continue
-                    rows.append((page_id, i, b["layout"], str(name).strip(), price, link, image))
+                    rows.append((page_id, i, b["layout"], None if name is None else str(name).strip(), price, link, image))
                 except Exception:
-                    continue
+                    rows.append((page_id, i, b["layout"], None, None, None, None))
         yield pd.DataFrame(rows, columns=[f.name for f in BLOCK_SCHEMA.fields])
 
 
-def extract_blocks(pages: DataFrame) -> DataFrame:
-    """One row per readable product block: page_id, block_no, layout, name, price text, link, image."""
-    return pages.select("page_id", "html").mapInPandas(_extract, BLOCK_SCHEMA)
+def extract_blocks(pages: DataFrame, keep_unreadable: bool = False) -> DataFrame:
+    """One row per product block: page_id, block_no, layout, name, price text, link, image.
+
+    Blocks without a readable name are dropped unless `keep_unreadable` (then their name is null), which
+    is what block counts per page need."""
+    blocks = pages.select("page_id", "html").mapInPandas(_extract, BLOCK_SCHEMA)
+    return blocks if keep_unreadable else blocks.filter(F.col("name").isNotNull())
 
 
 # ---- the tile event JSON, natively ------------------------------------------------------------------
