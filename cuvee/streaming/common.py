@@ -91,12 +91,16 @@ class VersionedOutput:
             r = r.schema(schema)
         return r.parquet(self.version_path(v))
 
+    def read_versions(self, versions: list[int]) -> DataFrame | None:
+        """The union of the given versions, with the version number as column `v`."""
+        if not versions:
+            return None
+        paths = [self.version_path(v) for v in versions]
+        return self.spark.read.option("basePath", self.root).parquet(*paths)
+
     def read_all(self, below: int | None = None) -> DataFrame | None:
         """The union of every published version (optionally only those below `below`)."""
-        vs = [v for v in self.committed() if below is None or v < below]
-        if not vs:
-            return None
-        return self.spark.read.parquet(*[self.version_path(v) for v in vs])
+        return self.read_versions([v for v in self.committed() if below is None or v < below])
 
 
 def run_to_end(

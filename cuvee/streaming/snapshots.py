@@ -34,11 +34,7 @@ def snapshot_stream(listings_stream: DataFrame, out_dir: str, checkpoint: str, s
         stored = [v for v in history.committed() if v <= batch_id]
         # (source, harvest_no) pairs come from partition folder names; there is one per source and
         # harvest, so this table stays small whatever the row count.
-        pairs = (
-            spark.read.parquet(*[history.version_path(v) for v in stored])
-            .select("source", "harvest_no")
-            .distinct()
-        )
+        pairs = history.read_versions(stored).select("source", "harvest_no").distinct()
         top = carry.latest_two_harvests(pairs).collect()
         wanted = [(r["source"], r["latest"]) for r in top] + [(r["source"], r["previous"]) for r in top if r["previous"] is not None]
         touched = {(r["source"], r["harvest_no"]) for r in rows.select("source", "harvest_no").distinct().collect()}
@@ -47,8 +43,7 @@ def snapshot_stream(listings_stream: DataFrame, out_dir: str, checkpoint: str, s
         keep = F.lit(False)
         for s, h in wanted:
             keep = keep | ((F.col("source") == s) & (F.col("harvest_no") == h))
-        paths = [history.version_path(v) for v in stored]
-        recent = spark.read.parquet(*paths).filter(keep)
+        recent = history.read_versions(stored).filter(keep)
         listing = recent.select([F.col(f.name).cast(f.dataType) for f in LISTING_SCHEMA.fields])
         kept, _ = carry.export_with_carried_scores(listing)
         snapshot.write(kept.select(*SNAPSHOT_COLUMNS), batch_id)
