@@ -16,19 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def _jpath(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _jpath(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, p = _jpath(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
@@ -59,7 +59,7 @@ class VersionedOutput:
         return f"{self.root}/_committed/{version}"
 
     def committed(self) -> list[int]:
-        fs, p = _jpath(self.spark, f"{self.root}/_committed")
+        fs, p = hadoop_path(self.spark, f"{self.root}/_committed")
         if not fs.exists(p):
             return []
         return sorted(int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit())
@@ -79,7 +79,7 @@ class VersionedOutput:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.version_path(version))
-        fs, p = _jpath(self.spark, self._marker(version))
+        fs, p = hadoop_path(self.spark, self._marker(version))
         fs.create(p, True).close()
 
     def read_latest(self, schema=None) -> DataFrame | None:
