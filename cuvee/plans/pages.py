@@ -85,18 +85,19 @@ def page_counts(pages: DataFrame, shops: DataFrame) -> DataFrame:
     is ever collected.
     """
     meta = pages.select("page_id", "source", "category", "page_no", "fetched_at")
-    blocks = extract_blocks(pages, keep_unreadable=True).cache()
-    found = blocks.groupBy("page_id").agg(F.count(F.lit(1)).alias("blocks"))
-    links = (
-        blocks.filter(F.col("link").isNotNull() & (F.col("link") != "#"))
-        .join(meta, "page_id")
-        .join(shop_columns(shops, "base_url"), "source", "left")
-        .select("source", "page_id", "fetched_at", _absolute(F.col("link"), F.col("base_url")).alias("url"))
+    # One pass over the parsed blocks: per page its block count and its set of links (a page holds a
+    # few dozen blocks, so the set is small).
+    link = F.when(F.col("link").isNotNull() & (F.col("link") != "#"), F.col("link"))
+    found = extract_blocks(pages, keep_unreadable=True).groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("blocks"), F.collect_set(link).alias("links")
     )
+    per_page_links = found.join(meta, "page_id").join(shop_columns(shops, "base_url"), "source", "left")
+    links = per_page_links.select("source", "page_id", "fetched_at", "base_url", F.explode("links").alias("link"))
+    links = links.select("source", "page_id", "fetched_at", _absolute(F.col("link"), F.col("base_url")).alias("url"))
     first = links.groupBy("source", "url").agg(F.min(F.struct(*PAGE_ORDER)).alias("f"))
     new = first.groupBy(F.col("f.page_id").alias("page_id")).agg(F.count(F.lit(1)).alias("new_links"))
     per_page = (
-        meta.join(found, "page_id", "left")
+        meta.join(found.select("page_id", "blocks"), "page_id", "left")
         .join(new, "page_id", "left")
         .select(
             "source",
@@ -108,8 +109,19 @@ def page_counts(pages: DataFrame, shops: DataFrame) -> DataFrame:
             F.coalesce("new_links", F.lit(0)).alias("new_links"),
         )
     )
-    w = Window.partitionBy("source").orderBy(*PAGE_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_page.withColumn("distinct_links", F.sum("new_links").over(w))
+    # Running total as a two-level prefix sum, so no task holds all pages of a source: within each
+    # (source, fetch day) a window sums the day's pages, and an offset adds all earlier days (the offsets
+    # table has one row per source and day).
+    per_page = per_page.withColumn("_day", F.date_trunc("day", "fetched_at"))
+    days = per_page.groupBy("source", "_day").agg(F.sum("new_links").alias("_t"))
+    earlier = Window.partitionBy("source").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select("source", "_day", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("source", "_day").orderBy(*PAGE_ORDER)
+    within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = per_page.join(offsets, ["source", "_day"]).withColumn(
+        "distinct_links", F.col("_off") + F.sum("new_links").over(within)
+    )
+    return running.drop("_day", "_off")
 
 
 def harvest_page_counts(spark: SparkSession, base: str) -> DataFrame:
