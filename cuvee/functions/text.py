@@ -34,9 +34,17 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same white space as WS, as a set of characters for the native trim.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def utrim(c: Column | str) -> Column:
-    """Trim Unicode white space (including no-break space) at both ends."""
-    return F.regexp_replace(col_of(c), f"^{WS}+|{WS}+$", "")
+    """Trim Unicode white space (including no-break space) at both ends (native, no regex)."""
+    return F.btrim(col_of(c), F.lit(WS_CHARS))
 
 
 def squeeze_ws(c: Column | str) -> Column:

@@ -138,3 +138,9 @@ def test_ratio_at_least_keeps_every_pair_that_reaches_floor(spark):
         if r.r is not None and r.r >= r.f:
             assert r.g == r.r
         assert r.g is None or r.g == r.r
+
+
+def test_utrim_removes_unicode_space_only_at_the_ends(spark):
+    values = ["  Vin  rouge　\t", " x y ", "", None, "  ", "​z"]
+    got = one_col(spark, values, text.utrim)
+    assert got == ["Vin  rouge", "x y", "", None, "", "​z"]
