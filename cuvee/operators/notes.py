@@ -55,7 +55,12 @@ def validate(events: DataFrame) -> DataFrame:
 
 
 def valid_events(events: DataFrame) -> DataFrame:
-    return validate(events).filter("valid").drop("reason", "valid")
+    """Valid events, repeated deliveries included.
+
+    The folds need no dedupe (a full shuffle of the event table): a repeated delivery is an identical
+    copy, and every fold keeps the latest value by (ts, event_id), so copies fold into the same value.
+    Filtering first also lets the per-action filters reach the Parquet scan."""
+    return events.filter(rejection_reason(events).isNull())
 
 
 def _with_body(events: DataFrame) -> DataFrame:
