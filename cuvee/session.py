@@ -42,13 +42,15 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
+        if current:
+            # named as a session setting only: register it so DataFrame.checkpoint() writes there too
+            sc.setCheckpointDir(current)
     if current:
         return current.removeprefix("file:")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     folder = tempfile.mkdtemp(prefix="cuvee-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
     return sc.getCheckpointDir().removeprefix("file:")
 
 

@@ -13,10 +13,9 @@ from cuvee.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=4, shuffle_partitions=8, app="cuvee-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="cuvee-tests-")
-        s.sparkContext.setCheckpointDir(folder)
-        s.conf.set("spark.checkpoint.dir", folder)
+    if not s.sparkContext.getCheckpointDir() and not s.conf.get("spark.checkpoint.dir", None):
+        # only where the session names no shared folder (as on a single machine): a private one
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cuvee-tests-"))
     yield s
     s.stop()
 
