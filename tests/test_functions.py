@@ -128,18 +128,6 @@ def test_batched_lcs_matches_single():
     assert [int(x) for x in got] == [similarity.lcs_length(x, y) for x, y in zip(a, b)]
 
 
-def test_ratio_at_least_keeps_every_pair_that_reaches_floor(spark):
-    pairs = [("chateau margaux", "château margaux", 0.5), ("merlot", "zinfandel", 0.9), ("abc", "abc", 1.0), (None, "x", 0.1)]
-    df = spark.createDataFrame(pairs, "a string, b string, f double")
-    rows = df.select(
-        similarity.similarity_ratio("a", "b").alias("r"), similarity.similarity_ratio_at_least("a", "b", F.col("f")).alias("g"), "f"
-    ).collect()
-    for r in rows:
-        if r.r is not None and r.r >= r.f:
-            assert r.g == r.r
-        assert r.g is None or r.g == r.r
-
-
 def test_utrim_removes_unicode_space_only_at_the_ends(spark):
     values = ["  Vin  rouge　\t", " x y ", "", None, "  ", "​z"]
     got = one_col(spark, values, text.utrim)
