@@ -2,7 +2,7 @@
 
 Mergeable quantile sketches (KLL) of several measures are built per language and source. A text fails when a
 measure lies far outside what is usual for its group: beyond the median by more than REACH times the distance
-from the median to the outer tenth. A group with few texts uses the merged sketches of its whole language.
+from the median to the lowest tenth, or times a least spread if that is larger. A group with few texts uses the merged sketches of its whole language.
 """
 
 from __future__ import annotations
@@ -55,10 +55,10 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     limits = groups.join(langs, "lang_key")
     for m, (_, least, both) in own.items():
         sketch = F.when(F.col("n") >= MIN_GROUP, F.col(m)).otherwise(F.col(f"{m}_lang"))
-        low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5, 0.9))
-        limits = limits.withColumn(f"{m}_q", F.struct(low.alias("low"), mid.alias("mid"), high.alias("high")))
+        low, mid = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5))
+        limits = limits.withColumn(f"{m}_q", F.struct(low.alias("low"), mid.alias("mid")))
         q = F.col(f"{m}_q")
-        # the outer tenth may itself be junk, so the spread comes from the side where junk doesn't lie
+        # high values may themselves be junk, so the spread comes from the side where junk doesn't lie
         spread = REACH * F.greatest(q["mid"] - q["low"], F.lit(least))
         limits = limits.withColumn(f"{m}_max", q["mid"] + spread).withColumn(f"{m}_min", q["mid"] - spread if both else F.lit(float("-inf")))
     limits = limits.select("lang_key", "source_key", *[f"{m}_{end}" for m in own for end in ("min", "max")])
