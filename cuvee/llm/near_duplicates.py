@@ -237,6 +237,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of docs that near_duplicates keeps, with all their columns; of rows with the same doc_id all or none."""
+    gone = near_duplicates(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
+    rows = docs.join(gone, docs["doc_id"] == F.col("_gone"), "left_anti")
+    return rows.select(*[docs[c] for c in docs.columns])
+
+
 def group_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))

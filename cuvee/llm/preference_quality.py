@@ -12,11 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.llm.storage import saved
-from cuvee.llm.text_features import COUNTS, with_counts
+from cuvee.llm.text_features import COUNTS, counts_of, with_counts
+from cuvee.llm.words import text_blocks
 
 #: The weights are fitted on at most so many labelled texts, chosen by the hash of their id.
 MAX_LABELLED = 20_000
@@ -33,9 +35,9 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % _FOLDS == _HELD_OUT, F.lit(False))
 
 
-def features(counts: pd.DataFrame) -> np.ndarray:
+def features(counts: pd.DataFrame | dict[str, np.ndarray]) -> np.ndarray:
     """One row of bounded features for each text."""
-    c = {k: counts[k].to_numpy(np.float64) for k in COUNTS}
+    c = {k: np.asarray(counts[k], np.float64) for k in COUNTS}
     words, chars, lines = (np.maximum(c[k], 1) for k in ("n_words", "word_chars", "n_lines"))
     base = np.stack([
         np.log1p(c["n_words"]) / 10, np.minimum(c["word_chars"] / words, 40) / 10, np.minimum(c["n_lines"] / words, 1),
@@ -83,6 +85,17 @@ def fit(counts: DataFrame, labels: DataFrame) -> PreferenceModel:
     return PreferenceModel(features(rows), rows["quality"].to_numpy(np.int64) > 0)
 
 
+def _scored(model: PreferenceModel) -> Column:
+    """The score of a row with COUNTS."""
+
+    @F.pandas_udf("double")
+    def score(parts: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        for part in parts:
+            yield pd.Series(model.score(features(part)))
+
+    return score(F.struct(*COUNTS))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score, predicted for each row of docs (doc_id, text; other columns are ignored).
 
@@ -91,16 +104,20 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     gives an empty result.
     """
     counts = saved(with_counts(docs, ["doc_id"]), "preference-counts")
-    model = fit(counts, labels)
+    score = _scored(fit(counts, labels))
+    return counts.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
 
-    @F.pandas_udf("double")
-    def score(parts: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        for part in parts:
-            yield pd.Series(model.score(features(part)))
 
-    return counts.select("doc_id", held_out().alias("held_out"), score(F.struct(*COUNTS)).alias("score")).withColumn(
-        "predicted", (F.col("score") >= PASS_SCORE).cast("int")
-    )
+def passing(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of docs that score PASS_SCORE or more, with all their columns; cases as in quality_scores."""
+    model = fit(saved(with_counts(docs.select("doc_id", "text"), ["doc_id"]), "preference-counts"), labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_blocks(batch):
+                yield rows.filter(pa.array(model.score(features(counts_of(texts))) >= PASS_SCORE))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Finds long passages that a text shares with an earlier one, word for word or slightly changed.
 
 Seeds are runs of SEED_WORDS words, thinned to the smallest hash in every stretch, so that two texts choose the same
-ones from a passage they share. Each seed is matched with the first text that has it. The matches of two texts are
-chained in the order of both, with a cost for gaps; a Fenwick tree finds each match's best forerunner. The words
-between the matches of a chain are then aligned, which gives the passage's bounds and how much of it is equal.
+ones from a passage they share. A run's second occurrence in a text is another seed than its first, and so on. Each
+seed is matched with the first text that has it. The matches of two texts are chained in the order of both, with a
+cost for gaps; a Fenwick tree finds each match's best forerunner. The words between the matches of a chain are then
+aligned, which gives the passage's bounds and how much of it is equal.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.llm.words import text_blocks, words_of
+from cuvee.llm.words import mix, text_blocks, words_of
 
 SEED_WORDS, STRETCH = 6, 12
 #: Score of a match in a chain, and cost of each word that lies between matches in either text.
@@ -33,6 +34,15 @@ def _row_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
+def occurrence(keys: np.ndarray) -> np.ndarray:
+    """How many equal values stand before each one."""
+    order = np.argsort(keys, kind="stable")
+    new = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])) if len(keys) else np.zeros(0, int)
+    out = np.zeros(len(keys), np.int64)
+    out[order] = np.arange(len(keys)) - np.repeat(new, np.diff(np.append(new, len(keys))))
+    return out
+
+
 def seeds(docs: DataFrame) -> DataFrame:
     """row, doc_id, seed, at: the chosen word runs of each text and where they begin."""
 
@@ -52,9 +62,10 @@ def seeds(docs: DataFrame) -> DataFrame:
                     chosen[k : k + n] |= hashes[k : k + n] == low
                 at = at[chosen[at]]
                 text = words.text_of()[at]
+                found = hashes[at] + occurrence(hashes[at] ^ mix(text.astype(np.uint64))).astype(np.uint64)
                 place = pa.array((at - words.first[text]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("row").take(pa.array(text)), rows.column("doc_id").take(pa.array(text)), pa.array(hashes[at].view(np.int64)), place],
+                    [rows.column("row").take(pa.array(text)), rows.column("doc_id").take(pa.array(text)), pa.array(mix(found).view(np.int64)), place],
                     names=["row", "doc_id", "seed", "at"],
                 )
 

@@ -22,7 +22,8 @@ _POINT = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"])
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_echo_words", "n_distinct_words", "n_digits", "n_points"]
 
 
-def _counts(texts: Texts) -> dict[str, np.ndarray]:
+def counts_of(texts: Texts) -> dict[str, np.ndarray]:
+    """The COUNTS of each text."""
     words = words_of(texts)
     text_of = words.text_of()
     n = len(texts)
@@ -68,7 +69,7 @@ def with_counts(docs: DataFrame, keep: list[str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_blocks(batch):
-                counts = _counts(texts)
+                counts = counts_of(texts)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(c) for c in keep] + [pa.array(counts[c].astype(np.int64)) for c in COUNTS], names=keep + COUNTS
                 )
