@@ -1,21 +1,25 @@
 """Near-duplicate texts by HyperMinHash registers, banding and a check on the full shingle sets.
 
 A text's set holds its different runs of five words. Equal sets form a class, and only classes are compared. Each
-class has 128 registers: of the smallest hash in a bucket, the number of leading zeros and the next ten bits. Classes
-that agree on a band of four registers are candidates. The share of equal registers, corrected for those that agree by
+class has 512 registers: of the smallest hash in a bucket, the number of leading zeros and the next ten bits. Classes
+that agree on a band of eight registers are candidates, which one in a thousand pairs at the limit of similarity misses
+and which keeps apart short texts that share no more than a common line. The share of equal registers, corrected for those that agree by
 chance, estimates the similarity; what may reach the limit is confirmed on the full sets.
 
-Candidates in a band aren't paired with each other but with a pivot, so that a group of thousands of copies needs as
-many comparisons as it has members. Later passes pair only what no link has joined yet, the last one all of it.
+Candidates in a band aren't paired with each other but with a few pivots, those that share bands with most others:
+the text that copies were made from is closer to each of them than they are to each other. So a group of thousands of
+copies needs as many comparisons as it has members. Each pass pairs only what no link has joined yet, the last one all
+that is left of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuvee.llm.components import components
@@ -25,13 +29,15 @@ from cuvee.llm.words import Texts, mix, repeats_earlier, text_blocks, words_of
 SHINGLE_WORDS = 5
 #: Texts are linked if their sets share at least so many hundredths of their union.
 MIN_PERCENT = 75
-REGISTERS, BAND_REGISTERS, MANTISSA_BITS = 128, 4, 10
-#: Passes that compare a band's classes with one pivot before the rest is compared pair by pair.
-PIVOT_PASSES = 2
+REGISTERS, BAND_REGISTERS, MANTISSA_BITS = 512, 8, 10
+#: Which pivots of a band its classes are compared with, pass by pass, before the rest is compared pair by pair.
+PIVOTS = ((1, 1), (2, 4), (5, 10))
 #: An estimate may fall short of the true similarity by so much (five standard errors).
 ESTIMATE_SLACK = 0.2
+#: The estimate takes so many registers.
+ESTIMATE_REGISTERS = 128
 #: Registers of smaller sets depend on each other, so that their estimate isn't used.
-LEAST_ESTIMATED = 256
+LEAST_ESTIMATED = 128
 #: Chance that registers of different values agree, for two sets of equal size and no mantissa, times four.
 _COLLISION = 0.6797
 
@@ -122,8 +128,11 @@ def _bands(classes: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bands = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint64).reshape(len(batch), -1)
-            keys = mix(bands + mix(np.arange(bands.shape[1], dtype=np.uint64)))
+            values = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint64)
+            bands = values.reshape(len(batch), REGISTERS // BAND_REGISTERS, -1)
+            keys = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
+            for k in range(bands.shape[2]):
+                keys = mix(keys + bands[:, :, k])
             ids = np.repeat(batch.column("set_id").to_numpy(), bands.shape[1])
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)], names=["key", "set_id"])
 
@@ -139,7 +148,7 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
 def _promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs whose sizes and registers allow a link."""
     for end in ("a", "b"):
-        side = classes.select(F.col("set_id").alias(end), F.col("n_shingles").alias(f"size_{end}"), F.col("registers").alias(f"registers_{end}"))
+        side = classes.select(F.col("set_id").alias(end), F.col("n_shingles").alias(f"size_{end}"), F.substring("registers", 1, 2 * ESTIMATE_REGISTERS).alias(f"registers_{end}"))
         pairs = pairs.join(side, end)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,39 +183,42 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "a bigint, b bigint")
 
 
-def _labelled(bands: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Adds to each class in a band the component that it belongs to so far."""
-    if links is None:
-        return bands.withColumn("component", F.col("set_id"))
-    known = components(links).withColumnRenamed("node", "set_id")
-    return bands.join(known, "set_id", "left").select("key", "set_id", F.coalesce("component", "set_id").alias("component"))
+def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    return saved(_confirmed(_promising(pairs.distinct(), classes), sets), "links")
 
 
 def class_links(classes: DataFrame, docs: DataFrame) -> DataFrame:
     """a, b: links that join all classes of a component; classes: set_id, doc_id (any text of the class), n_shingles, registers."""
     bands = _bands(classes)
-    shared = bands.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low != high")
-    bands = saved(bands.join(shared.select(F.coalesce("key", F.lit(0)).alias("key")), "key"), "bands")
-    wanted = bands.select("set_id").distinct()
-    texts = classes.join(wanted, "set_id").select("doc_id").distinct()
+    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("others")).filter("others > 1").select(F.coalesce("key", F.lit(0)).alias("key"), "others")
+    bands = saved(bands.join(shared, "key"), "bands")
+    central = bands.groupBy("set_id").agg(F.sum("others").alias("others"))
+    texts = classes.join(central, "set_id").select("doc_id").distinct()
     # of texts with the same id, those of other classes find no pair
     sets = saved(_full_sets(docs.join(texts, "doc_id", "left_semi")).dropDuplicates(["set_id"]), "full-sets")
 
-    links = None
-    for k in range(PIVOT_PASSES + 1):
-        rows = saved(_labelled(bands, links), "labelled-bands")
-        pivot: Column = F.min_by(F.struct("set_id", "component"), F.xxhash64("set_id", F.lit(k)))
-        open_keys = rows.groupBy("key").agg(pivot.alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-        open_keys = open_keys.select(F.coalesce("key", F.lit(0)).alias("key"), F.col("pivot.set_id").alias("a"), F.col("pivot.component").alias("of"))
-        if k == PIVOT_PASSES:  # every pair that is left
-            rest = rows.join(open_keys.select("key"), "key")
-            open_keys = rest.select("key", F.col("set_id").alias("a"), F.col("component").alias("of"))
-            rows = rest.filter(F.col("key").isNotNull())
-        pairs = rows.join(open_keys, "key").filter(F.col("component") != F.col("of"))
-        pairs = pairs.select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct()
-        found = saved(_confirmed(_promising(pairs, classes), sets), "links")
-        links = found if links is None else links.union(found)
-    return links
+    best_first = Window.partitionBy("key").orderBy(F.desc("others"), "set_id")
+    ranked = bands.select("key", "set_id").join(central, "set_id").withColumn("rank", F.row_number().over(best_first))
+    pivots = saved(ranked.filter(F.col("rank") <= PIVOTS[-1][-1]).select("key", F.col("set_id").alias("a"), "rank"), "pivots")
+    bands = bands.select("key", F.col("set_id").alias("b"))
+    links = []
+    own = central.select(F.col("set_id").alias("b"), F.col("set_id").alias("own"))  # the component that a class belongs to so far
+    for low, high in PIVOTS:
+        now = pivots.filter(F.col("rank").between(low, high)).join(own.withColumnsRenamed({"b": "a", "own": "other"}), "a")
+        pairs = bands.join(own, "b").join(now.select("key", "a", "other"), "key").filter("own != other")
+        links.append(_links(pairs.select("a", "b"), classes, sets))
+        known = components(reduce(DataFrame.union, links)).withColumnRenamed("node", "b")
+        own = saved(central.select(F.col("set_id").alias("b")).join(known, "b", "left").select("b", F.coalesce("component", "b").alias("own")), "joined")
+
+    rows = saved(bands.join(own, "b"), "open-bands")
+    still = rows.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high")).filter("low != high")
+    sizes = classes.select(F.col("set_id").alias("b"), F.col("n_shingles").alias("n"))
+    rows = rows.join(still.select(F.coalesce("key", F.lit(0)).alias("key")), "key").join(sizes, "b")
+    others = rows.select("key", *[F.col(c).alias(f"{c}_a") for c in ("b", "own", "n")])
+    sized = 100 * F.least("n", "n_a") >= MIN_PERCENT * F.greatest("n", "n_a")
+    apart = (F.col("b_a") < F.col("b")) & (F.col("own") != F.col("own_a"))
+    rest = rows.join(others, (rows["key"] == others["key"]) & apart & sized)
+    return reduce(DataFrame.union, [*links, _links(rest.select(F.col("b_a").alias("a"), "b"), classes, sets)])
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
