@@ -1,4 +1,4 @@
-"""Finds long passages that a text shares with an earlier one, word for word or slightly changed.
+"""Finds long passages that a text shares with another, word for word or slightly changed.
 
 Seeds are runs of SEED_WORDS words, thinned to the smallest hash in every stretch, so that two texts choose the same
 ones from a passage they share. A run's second occurrence in a text is another seed than its first, and so on. Each
@@ -44,7 +44,7 @@ def occurrence(keys: np.ndarray) -> np.ndarray:
 
 
 def seeds(docs: DataFrame) -> DataFrame:
-    """row, doc_id, seed, at: the chosen word runs of each text and where they begin."""
+    """row, seed, at: the chosen word runs of each text and where they begin."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,22 +65,20 @@ def seeds(docs: DataFrame) -> DataFrame:
                 found = hashes[at] + occurrence(hashes[at] ^ mix(text.astype(np.uint64))).astype(np.uint64)
                 place = pa.array((at - words.first[text]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("row").take(pa.array(text)), rows.column("doc_id").take(pa.array(text)), pa.array(mix(found).view(np.int64)), place],
-                    names=["row", "doc_id", "seed", "at"],
+                    [rows.column("row").take(pa.array(text)), pa.array(mix(found).view(np.int64)), place], names=["row", "seed", "at"]
                 )
 
-    kind = dict(docs.dtypes)["doc_id"]
-    return docs.select(_row_key(docs).alias("row"), "doc_id", "text").mapInArrow(run, f"row bigint, doc_id {kind}, seed bigint, at int")
+    return docs.select(_row_key(docs).alias("row"), "text").mapInArrow(run, "row bigint, seed bigint, at int")
 
 
 def matches(docs: DataFrame) -> DataFrame:
-    """row, doc_id, source, source_id and the places of the seeds that a text shares with the first one to have them."""
+    """row, source, and the places of the seeds that a text shares with the first one to have them."""
     found = seeds(docs)
-    first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "row", "at")).alias("first"), F.min("row").alias("low"), F.max("row").alias("high"))
-    first = first.filter("low != high").select(F.coalesce("seed", F.lit(0)).alias("seed"), "first")
+    first = found.groupBy("seed").agg(F.min(F.struct("row", "at")).alias("first"), F.max("row").alias("last"))
+    first = first.filter("first.row != last").select(F.coalesce("seed", F.lit(0)).alias("seed"), "first")
     pairs = found.join(first, "seed").filter(F.col("row") != F.col("first.row"))
     # no more places than one text has
-    return pairs.groupBy("row", "doc_id", F.col("first.row").alias("source"), F.col("first.doc_id").alias("source_id")).agg(
+    return pairs.groupBy("row", F.col("first.row").alias("source")).agg(
         F.sort_array(F.collect_list(F.struct("at", F.col("first.at").alias("source_at")))).alias("places")
     ).filter(F.size("places") >= MIN_SEEDS)
 
@@ -132,19 +130,18 @@ def _chained(pairs: DataFrame) -> DataFrame:
                     rows.append(i)
                     xs.append(x[a:b][chain])
                     ys.append(y[a:b][chain])
-            same = [batch.column(c).take(pa.array(rows, pa.int64())) for c in names[:4]]
+            same = [batch.column(c).take(pa.array(rows, pa.int64())) for c in names[:2]]
             bounds = [pa.array([int(end(v)) for v in side], pa.int32()) for side in (xs, ys) for end in (lambda v: max(0, v[0] - MARGIN), lambda v: v[-1] + MARGIN + SEED_WORDS)]
             lists = [pa.array(side, pa.list_(pa.int32())) for side in (xs, ys)]
             yield pa.RecordBatch.from_arrays([*same, *bounds, *lists], names=names)
 
-    names = ["row", "doc_id", "source", "source_id", "low", "high", "source_low", "source_high", "at", "source_at"]
-    kind = dict(pairs.dtypes)["doc_id"]
-    schema = f"row bigint, doc_id {kind}, source bigint, source_id {kind}, low int, high int, source_low int, source_high int, at array<int>, source_at array<int>"
-    return pairs.select(*names[:4], "places").mapInArrow(run, schema)
+    names = ["row", "source", "low", "high", "source_low", "source_high", "at", "source_at"]
+    schema = "row bigint, source bigint, low int, high int, source_low int, source_high int, at array<int>, source_at array<int>"
+    return pairs.select("row", "source", "places").mapInArrow(run, schema)
 
 
 def _stretches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """row, low, high, words: the word hashes of the wanted stretches."""
+    """row, doc_id, low, high, words: the word hashes of the wanted stretches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,14 +151,14 @@ def _stretches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 of = [i for i, s in enumerate(own) for _ in s]
                 bounds = [(s["low"], s["high"]) for x in own for s in x]
                 cut = [(words.hashes[words.first[i] + a : min(words.first[i] + b, words.first[i + 1])] >> np.uint64(32)).astype(np.uint32).tobytes() for i, (a, b) in zip(of, bounds, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("row").take(pa.array(of, pa.int64())), pa.array([a for a, _ in bounds], pa.int32()), pa.array([b for _, b in bounds], pa.int32()), pa.array(cut, pa.binary())],
-                    names=["row", "low", "high", "words"],
-                )
+                ends = [pa.array([x[k] for x in bounds], pa.int32()) for k in range(2)]
+                ids = [rows.column(c).take(pa.array(of, pa.int64())) for c in ("row", "doc_id")]
+                yield pa.RecordBatch.from_arrays([*ids, *ends, pa.array(cut, pa.binary())], names=["row", "doc_id", "low", "high", "words"])
 
     wanted = wanted.groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("stretches"))
-    rows = docs.select(_row_key(docs).alias("row"), "text").join(wanted, "row")
-    return rows.select("row", "text", "stretches").mapInArrow(run, "row bigint, low int, high int, words binary").dropDuplicates(["row", "low", "high"])
+    rows = docs.select(_row_key(docs).alias("row"), "doc_id", "text").join(wanted, "row")
+    schema = f"row bigint, doc_id {dict(docs.dtypes)['doc_id']}, low int, high int, words binary"
+    return rows.select("row", "doc_id", "text", "stretches").mapInArrow(run, schema).dropDuplicates(["row", "low", "high"])
 
 
 def _extend(equal: np.ndarray) -> int:
@@ -193,17 +190,17 @@ def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[i
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """doc_id, source_id, first_word, n_words, source_first_word, equal_share of each passage that an earlier text has.
+    """doc_id, source_id, first_word, n_words, source_first_word, equal_share of each passage that another text has.
 
-    docs: doc_id, text; other columns are ignored. Earlier is the text of a smaller doc_id, nulls first. Passages have
-    50 words or more, three quarters of them equal; words are counted from 0, and A to Z match in either case. Null,
-    empty and short texts have none. Equal rows count as one text. An empty table gives an empty result.
+    docs: doc_id, text; other columns are ignored. Of all texts that hold a passage, one is the source of the others,
+    chosen by a hash. Passages have 50 words or more, three quarters of them equal; words are counted from 0, and A to
+    Z match in either case. Null, empty and short texts have none. Equal rows count as one text. An empty table gives an empty result.
     """
     found = _chained(matches(docs))
     sides = found.select("row", "low", "high").union(found.select("source", "source_low", "source_high"))
     words = _stretches(docs, sides)
     rows = found.join(words, ["row", "low", "high"]).withColumnRenamed("words", "own")
-    theirs = words.select(F.col("row").alias("source"), F.col("low").alias("source_low"), F.col("high").alias("source_high"), F.col("words").alias("theirs"))
+    theirs = words.withColumnsRenamed({"row": "source", "doc_id": "source_id", "low": "source_low", "high": "source_high", "words": "theirs"})
     rows = rows.join(theirs, ["source", "source_low", "source_high"])
     kind = dict(docs.dtypes)["doc_id"]
     names = ["doc_id", "source_id", "first_word", "n_words", "source_first_word", "equal_share"]
@@ -228,5 +225,5 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def find_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All long passages that documents share with an earlier one."""
+    """All long passages that documents share with another."""
     return repeated_passages(spark.read.parquet(f"{sf_dir}/documents.parquet"))
