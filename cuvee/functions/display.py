@@ -63,10 +63,10 @@ def pairing_symbols(pairings: Column | str) -> Column:
 def pairing_flags(pairings: Column | str) -> Column:
     p = F.coalesce(col_of(pairings), F.array().cast("array<string>"))
     vocab = F.array(*[F.lit(v) for v in PAIRING_VOCABULARY])
-    return F.transform(vocab, lambda o: F.array_contains(p, o))
+    return F.transform(vocab, lambda o: F.coalesce(F.array_contains(p, o), F.lit(False)))
 
 
 def pairings_written_back(pairings: Column | str) -> Column:
     p = F.coalesce(col_of(pairings), F.array().cast("array<string>"))
     vocab = F.array(*[F.lit(v) for v in PAIRING_VOCABULARY])
-    return F.filter(vocab, lambda o: F.array_contains(p, o))
+    return F.filter(vocab, lambda o: F.coalesce(F.array_contains(p, o), F.lit(False)))

@@ -2,7 +2,8 @@
 
 `with_position` numbers rows in a total order the way a data-parallel engine must: range-partition on
 the order, sort inside each partition, take each row's index inside its partition, and add the row count
-of all earlier partitions. The only data that meets in one place is one count per partition.
+of all earlier partitions. The only data that meets in one place is one count per partition. The numbered
+rows are checkpointed, since a second evaluation could draw other range bounds and deal them differently.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuvee.session import shared_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -22,6 +25,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos") ->
     ids = ids.withColumn("_part", F.shiftrightunsigned("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
+    shared_dir(df.sparkSession)
+    ids = ids.checkpoint()
     counts = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # one row per partition, so the offsets table is bounded by the partition count

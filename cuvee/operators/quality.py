@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from cuvee.functions.text import utrim
 from cuvee.operators.ordering import with_position
 
-# Worklist headers, in file column order; the blank edit column is where an editor writes a value.
-OTHER_TYPE_HEADER = ["Name", "Store", "Price", "Current Type", "CORRECTED TYPE (write here)", "URL"]
-NO_RATING_HEADER = ["Name", "Store", "Price", "Current Score", "CORRECTED SCORE (write here)", "URL"]
-
 
 def numbered(rows: DataFrame, name: str = "report_no") -> DataFrame:
     """Number rows 1, 2, ... by row_id."""

@@ -53,8 +53,8 @@ def text_search(df: DataFrame, term: str | None, fields: Sequence[str] = ("name"
 
 
 def type_filter(df: DataFrame, wine_type: str | None) -> DataFrame:
-    """'all' (or empty) keeps everything; else lower(type) equals lower(parameter), untrimmed."""
-    if not wine_type or wine_type == "all":
+    """'all' keeps everything; else lower(type) equals lower(parameter), untrimmed."""
+    if wine_type is None or wine_type == "all":
         return df
     return df.filter(F.lower("type") == F.lower(F.lit(wine_type)))
 
@@ -161,8 +161,9 @@ def client_view(
     rows = attach_personal(rows, folded, device_id)
     rows = store_filter_client(rows, store)
     rows = text_search(rows, term)
-    rows = type_filter(rows, wine_type)
-    rows = pairing_filter(rows, pairing)
+    # the client sends 'all' or nothing for a filter that is off
+    rows = type_filter(rows, wine_type or "all")
+    rows = pairing_filter(rows, None if pairing in ("", "all") else pairing)
     page = page_rows(rows, client_order(sort), page_no)
     return page.select("pos", "row_id", "name", "store", "price", "score", "pairings", "personal")
 

@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 
 from cuvee.functions.text import utrim
 
+# Elements without an end tag.
+VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 TILE_ATTRIBUTE = "data-select-item-event-object"
 PLACEHOLDER_IMAGE = "https://static.catalog.example/img/no-image.svg"
 
@@ -51,6 +53,7 @@ def _block_parser():
             self.blocks: list[dict] = []
             self.cur: dict | None = None
             self.depth = 0
+            self.tags: list[str] = []  # open elements of the current block, the block itself first
             self.capture: list[tuple[str, int]] = []  # (field, depth at which the capture started)
             self.in_a = 0
 
@@ -60,16 +63,17 @@ def _block_parser():
         def handle_starttag(self, tag, attrs):
             a = dict(attrs)
             cls = self._classes(attrs)
-            void = tag in ("img", "br", "meta", "input", "link", "hr")
+            void = tag in VOID_TAGS
             if self.cur is None:
                 if tag == "div" and "product" in cls and "js-product" in cls:
                     self.cur = {"layout": "tile", "ctx": []}
-                    self.depth = 1
+                    self.tags, self.depth = [tag], 1
                 elif tag == "article":
                     self.cur = {"layout": "article", "ctx": []}
-                    self.depth = 1
+                    self.tags, self.depth = [tag], 1
                 return
             if not void:
+                self.tags.append(tag)
                 self.depth += 1
             cur = self.cur
             if TILE_ATTRIBUTE in a and "tile_json" not in cur:
@@ -110,15 +114,17 @@ def _block_parser():
                 self.capture.append((field, self.depth))
 
         def handle_endtag(self, tag):
-            if self.cur is None:
-                return
-            if tag in ("img", "br", "meta", "input", "link", "hr"):
+            if self.cur is None or tag not in self.tags:
                 return
-            while self.capture and self.capture[-1][1] >= self.depth:
-                self.capture.pop()
-            self.depth -= 1
+            # elements that were left open end with the one around them
+            while self.tags.pop() != tag:
+                if self.cur["ctx"]:
+                    self.cur["ctx"].pop()
             if self.cur["ctx"]:
                 self.cur["ctx"].pop()
+            self.depth = len(self.tags)
+            while self.capture and self.capture[-1][1] > self.depth:
+                self.capture.pop()
             if self.depth <= 0:
                 self.blocks.append(self.cur)
                 self.cur = None
@@ -249,8 +255,9 @@ def tile_items(pages: DataFrame) -> DataFrame:
     has_items = F.get_json_object("j", "$.ecommerce.items").isNotNull()
     item = F.get(items, 0)
     price_txt = item["price"]
+    is_text = F.get_json_object("j", "$.ecommerce.items[0]").rlike('"price":"')
     numeric = price_txt.rlike("^-?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$") & price_txt.rlike("[.eE]")
-    price = F.when(numeric, price_txt.cast("double").cast("string")).otherwise(price_txt)
+    price = F.when(numeric & ~is_text, price_txt.cast("double").cast("string")).otherwise(price_txt)
     kept = parsed.filter(F.col("_keys").isNotNull() & (~has_items | (F.size(items) > 0)))
     return kept.select(
         "page_id",
