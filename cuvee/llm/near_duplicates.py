@@ -6,20 +6,19 @@ that agree on a band of eight registers are candidates, which one in a thousand
 and which keeps apart short texts that share no more than a common line. The share of equal registers, corrected for those that agree by
 chance, estimates the similarity; what may reach the limit is confirmed on the full sets.
 
-Candidates in a band aren't paired with each other but with a few pivots, those that share bands with most others:
-the text that copies were made from is closer to each of them than they are to each other. So a group of thousands of
-copies needs as many comparisons as it has members. Each pass pairs only what no link has joined yet, the last one all
-that is left of it.
+Candidates in a band are first compared with one pivot only, the class that shares bands with most others: the text that
+copies were made from is closer to each of them than they are to each other. This joins most of a group of copies with as
+many comparisons as it has members. What no link has joined yet is then compared within each band, on the registers and
+in groups of bounded size, so that only pairs that may be links leave the comparison.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.llm.components import components
@@ -30,14 +29,14 @@ SHINGLE_WORDS = 5
 #: Texts are linked if their sets share at least so many hundredths of their union.
 MIN_PERCENT = 75
 REGISTERS, BAND_REGISTERS, MANTISSA_BITS = 512, 8, 10
-#: Which pivots of a band its classes are compared with, pass by pass, before the rest is compared pair by pair.
-PIVOTS = ((1, 1), (2, 4), (5, 10))
-#: An estimate may fall short of the true similarity by so much (five standard errors).
-ESTIMATE_SLACK = 0.2
-#: The estimate takes so many registers.
-ESTIMATE_REGISTERS = 128
-#: Registers of smaller sets depend on each other, so that their estimate isn't used.
-LEAST_ESTIMATED = 128
+#: An estimate may fall short of the true similarity by so much (four standard errors).
+ESTIMATE_SLACK = 0.08
+#: In smaller sets, a few shingles that meet in one bucket can change the estimate by more, so that it isn't used.
+LEAST_ESTIMATED = 32
+#: A larger band is compared in parts of about so many classes, each with each.
+PART_ROWS = 1000
+#: The register of a bucket without a shingle.
+EMPTY = np.uint16(0xFFFF)
 #: Chance that registers of different values agree, for two sets of equal size and no mantissa, times four.
 _COLLISION = 0.6797
 
@@ -59,27 +58,35 @@ def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def registers(text: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
-    """REGISTERS compressed minima for each of n texts; a bucket without a shingle borrows from another."""
+    """REGISTERS compressed minima for each of n texts."""
     low = np.full(n * REGISTERS, np.iinfo(np.uint64).max, np.uint64)
     np.minimum.at(low, text * REGISTERS + (hashes & np.uint64(REGISTERS - 1)).astype(np.int64), hashes >> np.uint64(11))
-    low = low.reshape(n, REGISTERS)
     full = low != np.iinfo(np.uint64).max
     # a float's exponent is the place of the first bit that is set, and its fraction has the bits that follow
     bits = np.maximum(np.where(full, low, 1), 1).astype(np.float64).view(np.uint64)
     zeros = np.uint64(52 + 1023) - (bits >> np.uint64(52))
-    out = ((zeros << np.uint64(MANTISSA_BITS)) | ((bits >> np.uint64(52 - MANTISSA_BITS)) & np.uint64((1 << MANTISSA_BITS) - 1))).astype(np.uint16)
-    some = full.any(axis=1)
-    row, bucket = np.nonzero(~full & some[:, None])
+    out = (zeros << np.uint64(MANTISSA_BITS)) | ((bits >> np.uint64(52 - MANTISSA_BITS)) & np.uint64((1 << MANTISSA_BITS) - 1))
+    return np.where(full, out.astype(np.uint16), EMPTY).reshape(n, REGISTERS)
+
+
+def _filled(regs: np.ndarray) -> np.ndarray:
+    """The registers with those of empty buckets borrowed from others, by the same rule for all texts."""
+    out, full = regs.copy(), regs != EMPTY
+    row, bucket = np.nonzero(~full & full.any(axis=1)[:, None])
     k = 0
-    while len(row):  # the same donors in the same order for all texts
+    while len(row):
         k += 1
         donor = (mix((bucket + REGISTERS * k).astype(np.uint64)) % np.uint64(REGISTERS)).astype(np.int64) if k <= 64 else (bucket + k) % REGISTERS
         ok = full[row, donor]
-        out[row[ok], bucket[ok]] = out[row[ok], donor[ok]]
+        out[row[ok], bucket[ok]] = regs[row[ok], donor[ok]]
         row, bucket = row[~ok], bucket[~ok]
     return out
 
 
+def _stacked(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), REGISTERS)
+
+
 def _set_ids(text: np.ndarray, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """(size, id) of each text's set."""
     sizes = np.bincount(text, minlength=n)
@@ -128,8 +135,7 @@ def _bands(classes: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint64)
-            bands = values.reshape(len(batch), REGISTERS // BAND_REGISTERS, -1)
+            bands = _filled(_stacked(batch.column("registers"))).view(np.uint64).reshape(len(batch), REGISTERS // BAND_REGISTERS, -1)
             keys = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
             for k in range(bands.shape[2]):
                 keys = mix(keys + bands[:, :, k])
@@ -142,28 +148,87 @@ def _bands(classes: DataFrame) -> DataFrame:
 def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Similarity of sets from rows of registers, without what agrees by chance."""
     chance = _COLLISION / 2**MANTISSA_BITS * size_a * size_b / (size_a + size_b) ** 2
-    return ((a == b).mean(axis=1) - chance) / (1 - chance)
+    used = ((a & b) != EMPTY).sum(axis=1)
+    equal = ((a == b) & (a != EMPTY)).sum(axis=1)
+    return (equal / np.maximum(used, 1) - chance) / (1 - chance)
+
+
+def may_link(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Which pairs of sets may be similar enough, by their registers."""
+    return (estimate(a, b, size_a, size_b) >= MIN_PERCENT / 100 - ESTIMATE_SLACK) | (np.minimum(size_a, size_b) < LEAST_ESTIMATED)
 
 
 def _promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs whose sizes and registers allow a link."""
     for end in ("a", "b"):
-        side = classes.select(F.col("set_id").alias(end), F.col("n_shingles").alias(f"size_{end}"), F.substring("registers", 1, 2 * ESTIMATE_REGISTERS).alias(f"registers_{end}"))
+        side = classes.select(F.col("set_id").alias(end), F.col("n_shingles").alias(f"size_{end}"), F.col("registers").alias(f"registers_{end}"))
         pairs = pairs.join(side, end)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            regs = [np.frombuffer(b"".join(batch.column(f"registers_{end}").to_pylist()), np.uint16).reshape(len(batch), -1) for end in "ab"]
+            regs = [_stacked(batch.column(f"registers_{end}")) for end in "ab"]
             sizes = [batch.column(f"size_{end}").to_numpy().astype(np.float64) for end in "ab"]
-            keep = (estimate(*regs, *sizes) >= MIN_PERCENT / 100 - ESTIMATE_SLACK) | (np.minimum(*sizes) < LEAST_ESTIMATED)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            yield batch.select(["a", "b"]).filter(pa.array(may_link(*regs, *sizes)))
 
     small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     return pairs.filter(100 * small >= MIN_PERCENT * large).mapInArrow(run, "a bigint, b bigint")
 
 
+def pairs_in_groups(group: np.ndarray, part: np.ndarray, own: np.ndarray, size: np.ndarray, regs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of the pairs that may be links, of rows in the same group that belong to different components.
+
+    Equal groups stand together. In a group of two parts, only rows of different parts are compared.
+    """
+    n = len(group)
+    first = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if n else np.zeros(0, np.int64)
+    length = np.diff(np.append(first, n))
+    end = np.repeat(first + length, length)
+    both = np.repeat(np.minimum.reduceat(part, first) != np.maximum.reduceat(part, first), length) if n else np.zeros(0, bool)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    rows, step = np.arange(n), 1
+    while len(rows := rows[rows + step < end[rows]]):
+        other = rows + step
+        wanted = (own[rows] != own[other]) & ((part[rows] != part[other]) | ~both[rows])
+        wanted &= 100 * np.minimum(size[rows], size[other]) >= MIN_PERCENT * np.maximum(size[rows], size[other])
+        a, b = rows[wanted], other[wanted]
+        ok = may_link(regs[a], regs[b], size[a], size[b])
+        found.append((a[ok], b[ok]))
+        step += 1
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+
+
+def _apart(rows: DataFrame) -> DataFrame:
+    """a, b: pairs of a band that may be links and that no link has joined so far; rows: key, rows, set_id, own, n_shingles, registers."""
+    parts = F.ceil(F.col("rows") / PART_ROWS)
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("set_id"), parts))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))  # each part meets each other one
+    rows = rows.withColumn("group", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")))
+    rows = rows.select("group", "part", "set_id", "own", "n_shingles", "registers").repartition("group").sortWithinPartitions("group")
+
+    def compared(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(batches)
+        group, part, ids, own, size = (table.column(c).to_numpy() for c in ("group", "part", "set_id", "own", "n_shingles"))
+        a, b = pairs_in_groups(group, part, own, size, _stacked(table.column("registers")))
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # the last group may go on in the next batch
+        for batch in batches:
+            if not len(batch):
+                continue
+            group = batch.column("group").to_numpy()
+            start = int(np.searchsorted(group, group[-1]))
+            if held and not start and held[-1].column("group")[-1].as_py() == group[0]:
+                held.append(batch)
+                continue
+            yield compared([*held, batch.slice(0, start)])
+            held = [batch.slice(start)]
+        if held:
+            yield compared(held)
+
+    return rows.mapInArrow(run, "a bigint, b bigint")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     for end in ("a", "b"):
@@ -183,42 +248,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "a bigint, b bigint")
 
 
-def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    return saved(_confirmed(_promising(pairs.distinct(), classes), sets), "links")
-
-
 def class_links(classes: DataFrame, docs: DataFrame) -> DataFrame:
     """a, b: links that join all classes of a component; classes: set_id, doc_id (any text of the class), n_shingles, registers."""
     bands = _bands(classes)
-    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("others")).filter("others > 1").select(F.coalesce("key", F.lit(0)).alias("key"), "others")
+    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select(F.coalesce("key", F.lit(0)).alias("key"), "rows")
     bands = saved(bands.join(shared, "key"), "bands")
-    central = bands.groupBy("set_id").agg(F.sum("others").alias("others"))
+    central = bands.groupBy("set_id").agg(F.sum("rows").alias("others"))
     texts = classes.join(central, "set_id").select("doc_id").distinct()
     # of texts with the same id, those of other classes find no pair
     sets = saved(_full_sets(docs.join(texts, "doc_id", "left_semi")).dropDuplicates(["set_id"]), "full-sets")
 
-    best_first = Window.partitionBy("key").orderBy(F.desc("others"), "set_id")
-    ranked = bands.select("key", "set_id").join(central, "set_id").withColumn("rank", F.row_number().over(best_first))
-    pivots = saved(ranked.filter(F.col("rank") <= PIVOTS[-1][-1]).select("key", F.col("set_id").alias("a"), "rank"), "pivots")
-    bands = bands.select("key", F.col("set_id").alias("b"))
-    links = []
-    own = central.select(F.col("set_id").alias("b"), F.col("set_id").alias("own"))  # the component that a class belongs to so far
-    for low, high in PIVOTS:
-        now = pivots.filter(F.col("rank").between(low, high)).join(own.withColumnsRenamed({"b": "a", "own": "other"}), "a")
-        pairs = bands.join(own, "b").join(now.select("key", "a", "other"), "key").filter("own != other")
-        links.append(_links(pairs.select("a", "b"), classes, sets))
-        known = components(reduce(DataFrame.union, links)).withColumnRenamed("node", "b")
-        own = saved(central.select(F.col("set_id").alias("b")).join(known, "b", "left").select("b", F.coalesce("component", "b").alias("own")), "joined")
-
-    rows = saved(bands.join(own, "b"), "open-bands")
+    pivots = bands.join(central, "set_id").groupBy("key").agg(F.max(F.struct("others", "set_id"))["set_id"].alias("pivot"))
+    pairs = bands.join(pivots.select(F.coalesce("key", F.lit(0)).alias("key"), "pivot"), "key").filter("set_id != pivot")
+    pairs = pairs.select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct()
+    links = saved(_confirmed(_promising(pairs, classes), sets), "links")
+
+    own = components(links).withColumnRenamed("node", "set_id")
+    rows = saved(bands.join(own, "set_id", "left").withColumn("own", F.coalesce("component", "set_id")).drop("component"), "joined")
     still = rows.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high")).filter("low != high")
-    sizes = classes.select(F.col("set_id").alias("b"), F.col("n_shingles").alias("n"))
-    rows = rows.join(still.select(F.coalesce("key", F.lit(0)).alias("key")), "key").join(sizes, "b")
-    others = rows.select("key", *[F.col(c).alias(f"{c}_a") for c in ("b", "own", "n")])
-    sized = 100 * F.least("n", "n_a") >= MIN_PERCENT * F.greatest("n", "n_a")
-    apart = (F.col("b_a") < F.col("b")) & (F.col("own") != F.col("own_a"))
-    rest = rows.join(others, (rows["key"] == others["key"]) & apart & sized)
-    return reduce(DataFrame.union, [*links, _links(rest.select(F.col("b_a").alias("a"), "b"), classes, sets)])
+    rows = rows.join(still.select(F.coalesce("key", F.lit(0)).alias("key")), "key")
+    rest = _apart(rows.join(classes.select("set_id", "n_shingles", "registers"), "set_id"))
+    return links.union(saved(_confirmed(rest.distinct(), sets), "links"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -68,6 +68,29 @@ def test_near_duplicates_equal_brute_force(docs):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_large_bands_are_compared_in_parts(spark, monkeypatch):
+    """Copies of one text that are too different from each other to be linked, and pairs of them that are not."""
+    base, rows = words(70, 80), []
+    for k in range(24):
+        copy = list(base)
+        for at in range(k % 12, 80, 14):
+            copy[at] = f"new{k % 12}"
+        rows.append((k, " ".join([*copy, f"end{k}"])))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "PART_ROWS", 3)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(df).collect()}
+    assert got == {k: k % 12 for k in range(24)}
+
+
+def test_pairs_in_groups_meet_once():
+    group, own = np.array([1, 1, 1, 2, 2, 3, 3]), np.array([1, 1, 2, 3, 4, 5, 6])
+    part, size = np.array([0, 1, 1, 0, 0, 0, 1]), np.full(7, 200)
+    regs = np.zeros((7, near_duplicates.REGISTERS), np.uint16)
+    regs[6] = 1  # unlike all others
+    a, b = near_duplicates.pairs_in_groups(group, part, own, size, regs)
+    assert sorted(zip(a.tolist(), b.tolist(), strict=True)) == [(0, 2), (3, 4)]
+
+
 def test_repeated_passages_find_changed_copies(spark):
     a, b = words(50, 200), words(51, 120)
     copy = a[60:140]
