@@ -130,17 +130,23 @@ def _full_sets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "set_id bigint, hashes binary")
 
 
+def band_keys(regs: np.ndarray) -> np.ndarray:
+    """A hash of each band of registers, in a row for each set."""
+    bands = _filled(regs).view(np.uint64).reshape(len(regs), REGISTERS // BAND_REGISTERS, -1)
+    keys = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
+    for k in range(bands.shape[2]):
+        keys = mix(keys + bands[:, :, k])
+    return keys.view(np.int64)
+
+
 def _bands(classes: DataFrame) -> DataFrame:
     """key, set_id: one row for each band of a class."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bands = _filled(_stacked(batch.column("registers"))).view(np.uint64).reshape(len(batch), REGISTERS // BAND_REGISTERS, -1)
-            keys = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
-            for k in range(bands.shape[2]):
-                keys = mix(keys + bands[:, :, k])
-            ids = np.repeat(batch.column("set_id").to_numpy(), bands.shape[1])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)], names=["key", "set_id"])
+            keys = band_keys(_stacked(batch.column("registers")))
+            ids = np.repeat(batch.column("set_id").to_numpy(), keys.shape[1])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(ids)], names=["key", "set_id"])
 
     return classes.select("set_id", "registers").mapInArrow(run, "key bigint, set_id bigint")
 
@@ -174,10 +180,11 @@ def _promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.filter(100 * small >= MIN_PERCENT * large).mapInArrow(run, "a bigint, b bigint")
 
 
-def pairs_in_groups(group: np.ndarray, part: np.ndarray, own: np.ndarray, size: np.ndarray, regs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def pairs_in_groups(group: np.ndarray, key: np.ndarray, part: np.ndarray, own: np.ndarray, size: np.ndarray, regs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Indices of the pairs that may be links, of rows in the same group that belong to different components.
 
-    Equal groups stand together. In a group of two parts, only rows of different parts are compared.
+    Equal groups stand together. In a group of two parts, only rows of different parts are compared. key is that of the
+    group's band; a pair that shares several bands is found in the first one only.
     """
     n = len(group)
     first = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if n else np.zeros(0, np.int64)
@@ -185,14 +192,16 @@ def pairs_in_groups(group: np.ndarray, part: np.ndarray, own: np.ndarray, size:
     end = np.repeat(first + length, length)
     both = np.repeat(np.minimum.reduceat(part, first) != np.maximum.reduceat(part, first), length) if n else np.zeros(0, bool)
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    rows, step = np.arange(n), 1
+    rows, step, bands = np.arange(n), 1, band_keys(regs)
     while len(rows := rows[rows + step < end[rows]]):
         other = rows + step
         wanted = (own[rows] != own[other]) & ((part[rows] != part[other]) | ~both[rows])
         wanted &= 100 * np.minimum(size[rows], size[other]) >= MIN_PERCENT * np.maximum(size[rows], size[other])
         a, b = rows[wanted], other[wanted]
         ok = may_link(regs[a], regs[b], size[a], size[b])
-        found.append((a[ok], b[ok]))
+        a, b = a[ok], b[ok]
+        new = bands[a, (bands[a] == bands[b]).argmax(axis=1)] == key[a]
+        found.append((a[new], b[new]))
         step += 1
     return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
 
@@ -203,12 +212,12 @@ def _apart(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("part", F.pmod(F.xxhash64("set_id"), parts))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))  # each part meets each other one
     rows = rows.withColumn("group", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")))
-    rows = rows.select("group", "part", "set_id", "own", "n_shingles", "registers").repartition("group").sortWithinPartitions("group")
+    rows = rows.select("group", "key", "part", "set_id", "own", "n_shingles", "registers").repartition("group").sortWithinPartitions("group")
 
     def compared(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(batches)
-        group, part, ids, own, size = (table.column(c).to_numpy() for c in ("group", "part", "set_id", "own", "n_shingles"))
-        a, b = pairs_in_groups(group, part, own, size, _stacked(table.column("registers")))
+        group, key, part, ids, own, size = (table.column(c).to_numpy() for c in ("group", "key", "part", "set_id", "own", "n_shingles"))
+        a, b = pairs_in_groups(group, key, part, own, size, _stacked(table.column("registers")))
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,7 +277,7 @@ def class_links(classes: DataFrame, docs: DataFrame) -> DataFrame:
     still = rows.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high")).filter("low != high")
     rows = rows.join(still.select(F.coalesce("key", F.lit(0)).alias("key")), "key")
     rest = _apart(rows.join(classes.select("set_id", "n_shingles", "registers"), "set_id"))
-    return links.union(saved(_confirmed(rest.distinct(), sets), "links"))
+    return links.union(saved(_confirmed(rest, sets), "links"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -87,8 +87,10 @@ def test_pairs_in_groups_meet_once():
     part, size = np.array([0, 1, 1, 0, 0, 0, 1]), np.full(7, 200)
     regs = np.zeros((7, near_duplicates.REGISTERS), np.uint16)
     regs[6] = 1  # unlike all others
-    a, b = near_duplicates.pairs_in_groups(group, part, own, size, regs)
+    bands = near_duplicates.band_keys(regs)
+    a, b = near_duplicates.pairs_in_groups(group, bands[:, 0], part, own, size, regs)
     assert sorted(zip(a.tolist(), b.tolist(), strict=True)) == [(0, 2), (3, 4)]
+    assert not len(near_duplicates.pairs_in_groups(group, bands[:, 1], part, own, size, regs)[0])
 
 
 def test_repeated_passages_find_changed_copies(spark):
