@@ -11,6 +11,7 @@ from cuvee.functions.text import parse_price_server as price_server
 from cuvee.functions.text import parse_score_comma, parse_score_server
 from cuvee.operators import listings as ops
 from cuvee.operators.listings import with_store_filled
+from cuvee.operators.prices import price_periods
 from cuvee.plans.common import Tables
 
 
@@ -174,3 +175,26 @@ SELECT l.row_id,
   lower(l.type) AS type_key
 FROM shop_listings l LEFT JOIN shops s USING (source)
 """
+
+
+def price_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each product's prices over all harvests, with the price before."""
+    t = Tables(spark, base)
+    return price_periods(t.listings(), t.shops())
+
+
+PRICE_HISTORY_SQL = f"""
+WITH l AS (
+  SELECT source, harvest_no, row_id, regexp_replace(replace(replace(price, '€', ''), ',', '.'), '^{_WS}+|{_WS}+$', '', 'g') AS p,
+    CASE WHEN starts_with(url, '/') AND base_url IS NOT NULL THEN base_url || url ELSE url END AS url
+  FROM shop_listings LEFT JOIN shops USING (source) WHERE url NOT IN ('', '#')),
+h AS (
+  SELECT source, url, harvest_no, arg_max(CAST(p AS DOUBLE), row_id) AS price
+  FROM l WHERE regexp_full_match(p, '{_DEC}') GROUP BY ALL),
+c AS (SELECT *, lag(price) OVER w AS before FROM h WINDOW w AS (PARTITION BY source, url ORDER BY harvest_no)),
+s AS (SELECT * FROM c WHERE before IS DISTINCT FROM price)
+SELECT s.source, s.url, s.harvest_no AS from_harvest,
+  (SELECT max(h.harvest_no) FROM h WHERE h.source = s.source AND h.url = s.url AND h.harvest_no < s.next_start) AS to_harvest,
+  s.price, s.before AS previous_price
+FROM (SELECT *, coalesce(lead(harvest_no) OVER (PARTITION BY source, url ORDER BY harvest_no), 2147483647) AS next_start FROM s) s
+"""
