@@ -102,6 +102,21 @@ def server_notes(events: DataFrame) -> DataFrame:
     return finish_patches(patch_partials(valid_events(events)))
 
 
+def patched_store(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """name, pairings, description, patched: stored notes with the patches of events applied.
+
+    A patch changes only the fields it carries. A name that isn't stored starts with no pairings and an empty description.
+    """
+    old = stored.select("name", F.col("pairings").alias("_p"), F.col("description").alias("_d"), F.lit(True).alias("_stored"))
+    new = patch_partials(valid_events(events)).withColumn("_patched", F.lit(True))
+    return old.join(new, "name", "full").select(
+        "name",
+        F.when(F.col("p_ord").isNotNull(), F.col("p_val.v")).when(F.col("_stored"), F.col("_p")).otherwise(empty_tags()).alias("pairings"),
+        F.when(F.col("d_ord").isNotNull(), F.col("d_val.v")).when(F.col("_stored"), F.col("_d")).otherwise(F.lit("")).alias("description"),
+        F.coalesce("_patched", F.lit(False)).alias("patched"),
+    )
+
+
 # ---- device notes and ratings ---------------------------------------------------------------------
 
 

@@ -237,3 +237,13 @@ def notes_store_report(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_notes_store(spark: SparkSession, base: str) -> DataFrame:
     return store.latest_notes_store(Tables(spark, base).snapshots())
+
+
+def restore_notes_store(spark: SparkSession, base: str) -> DataFrame:
+    """The newest readable notes store with every server patch made since it was written."""
+    t = Tables(spark, base)
+    since = store.newest_usable(t.snapshots()).select(F.unix_micros("written_at")).first()[0]
+    events = t.note_events()
+    if since is not None:  # as a value, so that the filter reaches the scan
+        events = events.filter(F.col("ts") > F.timestamp_micros(F.lit(since)))
+    return notes.patched_store(store.latest_notes_store(t.snapshots()), events)

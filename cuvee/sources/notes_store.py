@@ -57,15 +57,15 @@ def snapshot_status(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def latest_notes_store(snapshots: DataFrame) -> DataFrame:
-    """The rows of the newest snapshot that yields rows or is exactly '{}' (ties by greater id).
-
-    The newest usable snapshot is one global maximum (a single row), joined back by its id.
-    """
+def newest_usable(snapshots: DataFrame) -> DataFrame:
+    """snapshot_id, written_at of the newest snapshot that yields rows or is exactly '{}' (ties by greater id), nulls if none."""
     status = snapshot_status(snapshots)
     usable = status.filter((F.col("readable") & (F.col("entries") > 0)) | F.col("empty_object"))
-    newest = usable.agg(F.max(F.struct("written_at", "snapshot_id")).alias("n")).select(
-        F.col("n.snapshot_id").alias("snapshot_id")
-    )
+    return usable.agg(F.max(F.struct("written_at", "snapshot_id")).alias("n")).select("n.snapshot_id", "n.written_at")
+
+
+def latest_notes_store(snapshots: DataFrame) -> DataFrame:
+    """The rows of the newest usable snapshot: a single global maximum, joined back by its id."""
+    newest = newest_usable(snapshots).select("snapshot_id")
     rows = parse_notes_store(snapshots)
     return rows.join(F.broadcast(newest), "snapshot_id").select("name", "pairings", "description")
