@@ -74,13 +74,13 @@ def seeds(docs: DataFrame) -> DataFrame:
 def matches(docs: DataFrame) -> DataFrame:
     """row, source, and the places of the seeds that a text shares with the first one to have them."""
     found = seeds(docs)
-    first = found.groupBy("seed").agg(F.min(F.struct("row", "at")).alias("first"), F.max("row").alias("last"))
-    first = first.filter("first.row != last").select(F.coalesce("seed", F.lit(0)).alias("seed"), "first")
-    pairs = found.join(first, "seed").filter(F.col("row") != F.col("first.row"))
+    # a text has each seed once
+    first = found.groupBy("seed").agg(F.min("row").alias("source"), F.min_by("at", "row").alias("source_at"), F.max("row").alias("last"))
+    first = first.filter("source != last").select(F.coalesce("seed", F.lit(0)).alias("seed"), "source", "source_at")
+    pairs = found.join(first, "seed").filter("row != source")
     # no more places than one text has
-    return pairs.groupBy("row", F.col("first.row").alias("source")).agg(
-        F.sort_array(F.collect_list(F.struct("at", F.col("first.at").alias("source_at")))).alias("places")
-    ).filter(F.size("places") >= MIN_SEEDS)
+    places = F.sort_array(F.collect_list(F.struct("at", "source_at"))).alias("places")
+    return pairs.groupBy("row", "source").agg(places).filter(F.size("places") >= MIN_SEEDS)
 
 
 def chains(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
@@ -141,24 +141,19 @@ def _chained(pairs: DataFrame) -> DataFrame:
 
 
 def _stretches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """row, doc_id, low, high, words: the word hashes of the wanted stretches."""
+    """row, doc_id, low, high, words: the word hashes, of four bytes each, of the wanted stretches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_blocks(batch):
                 words = words_of(texts, lower=True)
-                own = rows.column("stretches").to_pylist()
-                of = [i for i, s in enumerate(own) for _ in s]
-                bounds = [(s["low"], s["high"]) for x in own for s in x]
-                cut = [(words.hashes[words.first[i] + a : min(words.first[i] + b, words.first[i + 1])] >> np.uint64(32)).astype(np.uint32).tobytes() for i, (a, b) in zip(of, bounds, strict=True)]
-                ends = [pa.array([x[k] for x in bounds], pa.int32()) for k in range(2)]
-                ids = [rows.column(c).take(pa.array(of, pa.int64())) for c in ("row", "doc_id")]
-                yield pa.RecordBatch.from_arrays([*ids, *ends, pa.array(cut, pa.binary())], names=["row", "doc_id", "low", "high", "words"])
-
-    wanted = wanted.groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("stretches"))
-    rows = docs.select(_row_key(docs).alias("row"), "doc_id", "text").join(wanted, "row")
-    schema = f"row bigint, doc_id {dict(docs.dtypes)['doc_id']}, low int, high int, words binary"
-    return rows.select("row", "doc_id", "text", "stretches").mapInArrow(run, schema).dropDuplicates(["row", "low", "high"])
+                hashes = (words.hashes >> np.uint64(32)).astype(np.uint32)
+                whole = [hashes[a:b].tobytes() for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([rows.column("row"), rows.column("doc_id"), pa.array(whole, pa.binary())], names=["row", "doc_id", "words"])
+
+    rows = docs.select(_row_key(docs).alias("row"), "doc_id", "text").mapInArrow(run, f"row bigint, doc_id {dict(docs.dtypes)['doc_id']}, words binary")
+    cut = F.substring("words", 4 * F.col("low") + 1, 4 * (F.col("high") - F.col("low")))
+    return rows.join(wanted.distinct(), "row").select("row", "doc_id", "low", "high", cut.alias("words")).dropDuplicates(["row", "low", "high"])
 
 
 def _extend(equal: np.ndarray) -> int:
