@@ -26,6 +26,8 @@ MIN_SEEDS = 3
 MIN_WORDS, MIN_EQUAL = 50, 0.75
 #: Words beyond the outer matches of a chain in which its ends are looked for.
 MARGIN = STRETCH + SEED_WORDS
+#: Bytes of a word's hash when words are aligned; two different words look equal once in 16 million comparisons.
+_WORD_BYTES = 3
 #: What a word that differs costs at the ends of a passage, where an equal one counts 1.
 _DIFFERENT = 3
 
@@ -141,21 +143,28 @@ def _chained(pairs: DataFrame) -> DataFrame:
 
 
 def _stretches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """row, doc_id, low, high, words: the word hashes, of four bytes each, of the wanted stretches."""
+    """row, doc_id, low, high, words: the word hashes of the wanted stretches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_blocks(batch):
                 words = words_of(texts, lower=True)
-                hashes = (words.hashes >> np.uint64(32)).astype(np.uint32)
+                hashes = words.hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES]
                 whole = [hashes[a:b].tobytes() for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([rows.column("row"), rows.column("doc_id"), pa.array(whole, pa.binary())], names=["row", "doc_id", "words"])
 
     rows = docs.select(_row_key(docs).alias("row"), "doc_id", "text").mapInArrow(run, f"row bigint, doc_id {dict(docs.dtypes)['doc_id']}, words binary")
-    cut = F.substring("words", 4 * F.col("low") + 1, 4 * (F.col("high") - F.col("low")))
+    cut = F.substring("words", _WORD_BYTES * F.col("low") + 1, _WORD_BYTES * (F.col("high") - F.col("low")))
     return rows.join(wanted.distinct(), "row").select("row", "doc_id", "low", "high", cut.alias("words")).dropDuplicates(["row", "low", "high"])
 
 
+def _unpacked(words: pa.BinaryScalar) -> np.ndarray:
+    packed = np.frombuffer(words.as_buffer(), np.uint8).reshape(-1, _WORD_BYTES)
+    out = np.zeros((len(packed), 4), np.uint8)
+    out[:, :_WORD_BYTES] = packed
+    return out.view(np.uint32).ravel()
+
+
 def _extend(equal: np.ndarray) -> int:
     """How many words belong to the passage, going away from it."""
     gain = np.cumsum(np.where(equal, 1, -_DIFFERENT))
@@ -205,7 +214,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             keep, out = [], []
             columns = [batch.column(c) for c in ("own", "theirs", "at", "source_at", "low", "source_low")]
             for i, (own, their, at, source_at, low, source_low) in enumerate(zip(*columns, strict=True)):
-                a, b = (np.frombuffer(v.as_buffer(), np.uint32) for v in (own, their))
+                a, b = _unpacked(own), _unpacked(their)
                 x, y = at.values.to_numpy() - low.as_py(), source_at.values.to_numpy() - source_low.as_py()
                 first, end, source_first, source_end, equal = align(a, b, x, y)
                 n = max(end - first, source_end - source_first)
