@@ -69,8 +69,9 @@ def export_with_carried_scores(listings: DataFrame) -> tuple[DataFrame, DataFram
 
     Returns (export rows, per-row flags before dedupe: row_id, source, carried) for reporting.
     """
-    h = F.broadcast(latest_two_harvests(listings))  # one row per source
-    tagged = listings.join(h, "source")
+    h = latest_two_harvests(listings)  # one row per source
+    oldest = h.agg(F.min(F.coalesce("previous", "latest"))).first()[0]
+    tagged = listings.filter(F.col("harvest_no") >= F.lit(oldest)).join(F.broadcast(h), "source")
     new = tagged.filter(F.col("harvest_no") == F.col("latest"))
     old = last_usable_scores(tagged.filter(F.col("harvest_no") == F.col("previous")), ("source", "name"))
     carried = new.join(old, ["source", "name"], "left").withColumn(

@@ -81,9 +81,8 @@ def absolutise_links(listings: DataFrame, shops: DataFrame) -> DataFrame:
 
 
 def latest_harvest_rows(listings: DataFrame) -> DataFrame:
-    """Rows of the table's greatest harvest_no (an equi-join with the one-row maximum)."""
-    newest = listings.agg(F.max("harvest_no").alias("harvest_no"))
-    return listings.join(F.broadcast(newest), "harvest_no")
+    """Rows of the table's greatest harvest_no, looked up first so that the scan skips the other harvests."""
+    return listings.filter(F.col("harvest_no") == F.lit(listings.agg(F.max("harvest_no")).first()[0]))
 
 
 def non_fallback(listings: DataFrame, shops: DataFrame) -> DataFrame:

@@ -20,9 +20,13 @@ def union_sources(listings: DataFrame, shops: DataFrame, harvest_no: int) -> Dat
 def current_catalogue(listings: DataFrame, shops: DataFrame) -> DataFrame:
     """The newest harvest's rows of the non-fallback sources, store filled, before the publishing fill.
 
-    Adds price_num and score_num, the published numeric readings (null when unreadable).
+    Adds price_num and score_num (see `with_numbers`).
     """
-    rows = with_store_filled(non_fallback(latest_harvest_rows(listings), shops), shops)
+    return with_numbers(with_store_filled(non_fallback(latest_harvest_rows(listings), shops), shops))
+
+
+def with_numbers(rows: DataFrame) -> DataFrame:
+    """Adds price_num and score_num, the published numeric readings (null when unreadable)."""
     return rows.withColumn("price_num", F.when(~is_missing("price"), parse_price_server("price"))).withColumn(
         "score_num", F.when(~is_missing("score"), parse_score_comma("score"))
     )
@@ -78,6 +82,7 @@ def source_fallback(listings: DataFrame, shops: DataFrame) -> DataFrame:
         "harvest_no", "source", F.lit(True).alias("_use")
     )
     fallback_sources = F.broadcast(shops.select("source", "is_fallback"))
-    tagged = listings.join(fallback_sources, "source", "left").join(used, ["harvest_no", "source"], "left")
+    # at most one row per harvest and fallback source
+    tagged = listings.join(fallback_sources, "source", "left").join(F.broadcast(used), ["harvest_no", "source"], "left")
     keep = ~F.coalesce(F.col("is_fallback"), F.lit(False)) | F.coalesce(F.col("_use"), F.lit(False))
     return tagged.filter(keep).select("row_id", "harvest_no", "source", "name")

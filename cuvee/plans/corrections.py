@@ -15,6 +15,8 @@ from cuvee.plans.sql_parts import (
     TYPE_CORRECTIONS,
     missing,
 )
+from cuvee.session import fresh_subdir
+from cuvee.sources import files
 
 
 def _corrections(t: Tables) -> tuple[DataFrame, DataFrame]:
@@ -164,8 +166,17 @@ SELECT (SELECT count(*) FROM ({_OLD_USABLE}))::BIGINT AS known,
 """
 
 
-def export_with_carried_scores(spark: SparkSession, base: str) -> DataFrame:
-    kept, _ = carry.export_with_carried_scores(Tables(spark, base).listings())
+def export_with_carried_scores(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the newest harvest with carried scores as CSV to <out>/exports, a folder for each source.
+
+    <out>/todo gets the names still without a score, <out>/report the rows kept, carried and removed per source.
+    Returns the exported rows. Without out, a new folder under the shared folder is used.
+    """
+    out = out or fresh_subdir(spark, "exports")
+    kept, flags = carry.export_with_carried_scores(Tables(spark, base).listings())
+    files.write_csv(kept, f"{out}/exports", folder_per="source")
+    files.write_csv(kept.filter("score = 'N/A' and name is not null").select("source", "name").distinct(), f"{out}/todo")
+    files.write_csv(carry.export_report(flags, kept), f"{out}/report", single_file=True)
     return kept
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cuvee.operators import dedupe, publish, quality
 from cuvee.plans.common import Tables, newest_harvest
 from cuvee.plans.sql_parts import CURRENT_CATALOGUE, LISTING_CONTENT, trim_ws
+from cuvee.session import fresh_subdir
+from cuvee.sources import files
 from cuvee.sources.tables import LISTING_CONTENT_COLUMNS
 
 # ---- duplicates --------------------------------------------------------------------------------------
@@ -111,11 +113,23 @@ WHERE NOT s.is_fallback AND l.harvest_no = (SELECT max(harvest_no) FROM shop_lis
 """
 
 
-def publish_catalogue(spark: SparkSession, base: str) -> DataFrame:
+def published(spark: SparkSession, base: str) -> DataFrame:
+    """The newest harvest with the publishing fill."""
     t = Tables(spark, base)
     return publish.publish_fill(publish.current_catalogue(t.listings(), t.shops()))
 
 
+def publish_catalogue(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the catalogue as JSON records to <out>/catalogue and its rows per store to <out>/counts.
+
+    Returns the written records. Without out, a new folder under the shared folder is used.
+    """
+    out = out or fresh_subdir(spark, "published")
+    written = files.publish_json(published(spark, base), f"{out}/catalogue")
+    files.write_json_lines(publish.store_counts(written), f"{out}/counts")
+    return written
+
+
 PUBLISH_CATALOGUE_SQL = f"""
 SELECT row_id, coalesce(name, '') AS name, coalesce(price_num, 0.0) AS price_num, coalesce(url, '') AS url,
   coalesce(image_url, '') AS image_url, coalesce(type, '') AS type, coalesce(size, '') AS size,
@@ -125,7 +139,7 @@ FROM ({CURRENT_CATALOGUE})
 
 
 def source_counts(spark: SparkSession, base: str) -> DataFrame:
-    return publish.store_counts(publish_catalogue(spark, base))
+    return publish.store_counts(published(spark, base))
 
 
 SOURCE_COUNTS_SQL = f"""
@@ -173,9 +187,18 @@ FROM shop_listings WHERE score IS NULL OR score = ''
 """
 
 
-def export_problem_worklists(spark: SparkSession, base: str) -> DataFrame:
+def export_problem_worklists(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the worklists as CSV to <out>/worklists, a folder for each list, and their sizes to <out>/counts.
+
+    Returns the rows of both lists. Without out, a new folder under the shared folder is used.
+    """
     t = Tables(spark, base)
-    return quality.problem_worklists(publish.current_catalogue(t.listings(), t.shops()))
+    out = out or fresh_subdir(spark, "worklists")
+    catalogue = publish.current_catalogue(t.listings(), t.shops())
+    lists = quality.problem_worklists(catalogue)
+    files.write_csv(lists, f"{out}/worklists", folder_per="list")
+    files.write_csv(quality.problem_counts(catalogue), f"{out}/counts", single_file=True)
+    return lists
 
 
 EXPORT_PROBLEM_WORKLISTS_SQL = f"""
