@@ -1,10 +1,9 @@
 """Finds long passages that a text shares with another, word for word or slightly changed.
 
-Seeds are runs of SEED_WORDS words, thinned to the smallest hash in every stretch, so that two texts choose the same
-ones from a passage they share. A run's second occurrence in a text is another seed than its first, and so on. Each
-seed is matched with the first text that has it. The matches of two texts are chained in the order of both, with a
-cost for gaps; a Fenwick tree finds each match's best forerunner. The words between the matches of a chain are then
-aligned, which gives the passage's bounds and how much of it is equal.
+Seeds are all runs of SEED_WORDS words, so that edits leave some of them in a passage. A run's second occurrence in a
+text is another seed than its first, and so on. Each seed is matched with the first text that has it. The matches of two
+texts are chained in the order of both, with a cost for gaps; a Fenwick tree finds each match's best forerunner. The
+words between the matches of a chain are then aligned, which gives the passage's bounds and how much of it is equal.
 """
 
 from __future__ import annotations
@@ -18,14 +17,15 @@ from pyspark.sql import functions as F
 
 from cuvee.llm.words import mix, text_blocks, words_of
 
-SEED_WORDS, STRETCH = 6, 12
+SEED_WORDS = 6
 #: Score of a match in a chain, and cost of each word that lies between matches in either text.
 SEED_SCORE, GAP_COST = 6.0, 0.2
+#: Two texts are compared if they share so many seeds; a chain has two places or more.
 MIN_SEEDS = 3
 #: A passage has so many words or more, of which this share is equal.
 MIN_WORDS, MIN_EQUAL = 50, 0.75
 #: Words beyond the outer matches of a chain in which its ends are looked for.
-MARGIN = STRETCH + SEED_WORDS
+MARGIN = 3 * SEED_WORDS
 #: Bytes of a word's hash when words are aligned; two different words look equal once in 16 million comparisons.
 _WORD_BYTES = 3
 #: What a word that differs costs at the ends of a passage, where an equal one counts 1.
@@ -46,25 +46,15 @@ def occurrence(keys: np.ndarray) -> np.ndarray:
 
 
 def seeds(docs: DataFrame) -> DataFrame:
-    """row, seed, at: the chosen word runs of each text and where they begin."""
+    """row, seed, at: the word runs of each text and where they begin."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_blocks(batch):
                 words = words_of(texts, lower=True)
                 at, found = words.ngrams(SEED_WORDS)
-                hashes = np.full(len(words.hashes) + STRETCH, np.iinfo(np.uint64).max, np.uint64)
-                hashes[at] = found
-                n = len(words.hashes)
-                low = hashes[:n].copy()
-                for k in range(1, STRETCH):
-                    np.minimum(low, hashes[k : k + n], out=low)
-                chosen = np.zeros(n + STRETCH, bool)
-                for k in range(STRETCH):
-                    chosen[k : k + n] |= hashes[k : k + n] == low
-                at = at[chosen[at]]
                 text = words.text_of()[at]
-                found = hashes[at] + occurrence(hashes[at] ^ mix(text.astype(np.uint64))).astype(np.uint64)
+                found = found + occurrence(found ^ mix(text.astype(np.uint64))).astype(np.uint64)
                 place = pa.array((at - words.first[text]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("row").take(pa.array(text)), pa.array(mix(found).view(np.int64)), place], names=["row", "seed", "at"]
@@ -85,6 +75,16 @@ def matches(docs: DataFrame) -> DataFrame:
     return pairs.groupBy("row", "source").agg(places).filter(F.size("places") >= MIN_SEEDS)
 
 
+def outline(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The matches that cover the same words as all: the ends of each unbroken run of them, and every SEED_WORDS-th within."""
+    order = np.lexsort((x, x - y))
+    a, b = x[order], y[order]
+    new = np.append(True, (np.diff(a) != 1) | (np.diff(b) != 1))
+    first = np.flatnonzero(new)
+    within = np.arange(len(a)) - np.repeat(first, np.diff(np.append(first, len(a))))
+    return np.sort(order[(within % SEED_WORDS == 0) | np.append(new[1:], True)])
+
+
 def chains(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     """The best chains of matches, each the indices of matches that rise in both texts; x is sorted."""
     order = np.unique(y, return_inverse=True)[1] + 1
@@ -113,7 +113,7 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
             used[k] = True
             chain.append(k)
             k = before[k]
-        if len(chain) >= MIN_SEEDS:
+        if len(chain) > 1:
             out.append(np.array(chain[::-1]))
     return out
 
@@ -128,10 +128,11 @@ def _chained(pairs: DataFrame) -> DataFrame:
             ends = np.append(0, np.cumsum(places.value_lengths().to_numpy()))
             rows, xs, ys = [], [], []
             for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
-                for chain in chains(x[a:b], y[a:b]):
+                kept = a + outline(x[a:b], y[a:b])
+                for chain in chains(x[kept], y[kept]):
                     rows.append(i)
-                    xs.append(x[a:b][chain])
-                    ys.append(y[a:b][chain])
+                    xs.append(x[kept][chain])
+                    ys.append(y[kept][chain])
             same = [batch.column(c).take(pa.array(rows, pa.int64())) for c in names[:2]]
             bounds = [pa.array([int(end(v)) for v in side], pa.int32()) for side in (xs, ys) for end in (lambda v: max(0, v[0] - MARGIN), lambda v: v[-1] + MARGIN + SEED_WORDS)]
             lists = [pa.array(side, pa.list_(pa.int32())) for side in (xs, ys)]

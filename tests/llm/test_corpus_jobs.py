@@ -103,6 +103,24 @@ def test_repeated_passages_find_changed_copies(spark):
     assert abs(found[0]["n_words"] - 80) <= 2 and found[0]["equal_share"] > 0.95
 
 
+def edited(text: list[str], n: int, seed: int) -> list[str]:
+    """The text with so many of its words replaced."""
+    out = list(text)
+    for at in random.Random(seed).sample(range(len(text)), n):
+        out[at] = f"new{seed}x{at}"
+    return out
+
+
+def test_repeated_passages_survive_many_edits(spark):
+    rows = []
+    for k in range(120):
+        passage = words(1000 + k, (60, 70, 80)[k % 3])
+        for side, part in enumerate((passage, edited(passage, len(passage) // 10, k))):
+            rows.append((2 * k + side, " ".join(words(5000 + 2 * k + side, 40) + part + words(9000 + 2 * k + side, 40))))
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({r["doc_id"] // 2 for r in found if r["doc_id"] // 2 == r["source_id"] // 2}) >= 118  # edits near an end can leave under 50 words
+
+
 def test_chains_follow_the_order_of_both_texts():
     x, y = np.array([0, 5, 10, 12, 15]), np.array([0, 5, 90, 12, 15])
     assert [c.tolist() for c in repeated_passages.chains(x, y)] == [[0, 1, 3, 4]]
