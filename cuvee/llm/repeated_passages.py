@@ -1,7 +1,8 @@
 """Finds long passages that a text shares with another, word for word or slightly changed.
 
 Seeds are all runs of SEED_WORDS words, so that edits leave some of them in a passage. A run's second occurrence in a
-text is another seed than its first, and so on. Each seed is matched with the first text that has it. The matches of two
+text is another seed than its first, and so on. Each seed is matched with the first and the last text that have it:
+where one of them holds only a part of a passage, the other still links the texts that hold more. The matches of two
 texts are chained in the order of both, with a cost for gaps; a Fenwick tree finds each match's best forerunner. The
 words between the matches of a chain are then aligned, which gives the passage's bounds and how much of it is equal.
 """
@@ -24,8 +25,8 @@ SEED_SCORE, GAP_COST = 6.0, 0.2
 MIN_SEEDS = 3
 #: A passage has so many words or more, of which this share is equal.
 MIN_WORDS, MIN_EQUAL = 50, 0.75
-#: Words beyond the outer matches of a chain in which its ends are looked for.
-MARGIN = 3 * SEED_WORDS
+#: Words beyond the outer matches of a chain in which its ends are looked for: the shortest passage fits in on either side.
+MARGIN = MIN_WORDS
 #: Bytes of a word's hash when words are aligned; two different words look equal once in 16 million comparisons.
 _WORD_BYTES = 3
 #: What a word that differs costs at the ends of a passage, where an equal one counts 1.
@@ -64,12 +65,18 @@ def seeds(docs: DataFrame) -> DataFrame:
 
 
 def matches(docs: DataFrame) -> DataFrame:
-    """row, source, and the places of the seeds that a text shares with the first one to have them."""
+    """row, source, and the places of the seeds that two texts share, of which one is the first or last to have them."""
     found = seeds(docs)
     # a text has each seed once
-    first = found.groupBy("seed").agg(F.min("row").alias("source"), F.min_by("at", "row").alias("source_at"), F.max("row").alias("last"))
-    first = first.filter("source != last").select(F.coalesce("seed", F.lit(0)).alias("seed"), "source", "source_at")
-    pairs = found.join(first, "seed").filter("row != source")
+    ends = found.groupBy("seed").agg(
+        F.min("row").alias("first"), F.min_by("at", "row").alias("first_at"), F.max("row").alias("last"), F.max_by("at", "row").alias("last_at")
+    )
+    ends = ends.filter("first != last").withColumn("seed", F.coalesce("seed", F.lit(0)))
+    # the smaller row is the source; the last text meets the first one once
+    with_first = F.when(F.col("row") != F.col("first"), F.struct("row", F.col("first").alias("source"), "at", F.col("first_at").alias("source_at")))
+    between = (F.col("row") != F.col("first")) & (F.col("row") != F.col("last"))
+    with_last = F.when(between, F.struct(F.col("last").alias("row"), F.col("row").alias("source"), F.col("last_at").alias("at"), F.col("at").alias("source_at")))
+    pairs = found.join(ends, "seed").filter("row != first").select(F.inline(F.array_compact(F.array(with_first, with_last))))
     # no more places than one text has
     places = F.sort_array(F.collect_list(F.struct("at", "source_at"))).alias("places")
     return pairs.groupBy("row", "source").agg(places).filter(F.size("places") >= MIN_SEEDS)
@@ -197,8 +204,8 @@ def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[i
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """doc_id, source_id, first_word, n_words, source_first_word, equal_share of each passage that another text has.
 
-    docs: doc_id, text; other columns are ignored. Of all texts that hold a passage, one is the source of the others,
-    chosen by a hash. Passages have 50 words or more, three quarters of them equal; words are counted from 0, and A to
+    docs: doc_id, text; other columns are ignored. Of the texts that hold a passage, each is reported with the
+    first or the last of them in the order of a hash, or with both; the earlier one is the source. Passages have 50 words or more, three quarters of them equal; words are counted from 0, and A to
     Z match in either case. Null, empty and short texts have none. Equal rows count as one text. An empty table gives an empty result.
     """
     found = _chained(matches(docs))

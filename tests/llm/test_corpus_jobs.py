@@ -121,6 +121,23 @@ def test_repeated_passages_survive_many_edits(spark):
     assert len({r["doc_id"] // 2 for r in found if r["doc_id"] // 2 == r["source_id"] // 2}) >= 118  # edits near an end can leave under 50 words
 
 
+def test_every_edited_copy_of_a_group_is_found(spark):
+    passage = words(77, 80)
+    rows = [(k, " ".join(words(2000 + k, 30) + edited(passage, 6, k) + words(3000 + k, 30))) for k in range(40)]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {i for r in found for i in (r["doc_id"], r["source_id"])} == set(range(40))
+
+
+def test_a_text_with_part_of_a_passage_does_not_hide_it(spark):
+    rows = []
+    for k in range(12):
+        passage = words(4000 + k, 70)
+        rows += [(3 * k + j, " ".join(words(6000 + 3 * k + j, 30) + part + words(7000 + 3 * k + j, 30))) for j, part in enumerate((passage[:40], passage, passage))]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(sorted((r["doc_id"], r["source_id"])) for r in found) == [[3 * k + 1, 3 * k + 2] for k in range(12)]
+    assert all(r["n_words"] == 70 for r in found)
+
+
 def test_chains_follow_the_order_of_both_texts():
     x, y = np.array([0, 5, 10, 12, 15]), np.array([0, 5, 90, 12, 15])
     assert [c.tolist() for c in repeated_passages.chains(x, y)] == [[0, 1, 3, 4]]
