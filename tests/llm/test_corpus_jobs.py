@@ -151,6 +151,16 @@ def test_repeated_lines_keep_the_first_copy(spark):
     assert got == {0: texts[0], 1: "new\n\ntwo", 2: ""}
 
 
+def test_short_lines_go_in_repeated_runs_and_when_very_many_texts_share_them(spark):
+    pair, trio = ["a line of thirty characters...", "and one of twenty-six more"], ["twenty characters...", "other twenty chars..", "third of twenty ch.."]
+    texts = ["\n".join([f"first {k}", *run, f"last {k}"]) for k, run in enumerate((pair, pair, trio, trio, ["yes", "no"], ["yes", "no"], ["by chance"], ["by chance"]))]
+    texts += [f"text {k}\nAll rights reserved.\n}}" for k in range(8, 20)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in repeated_lines.without_repeated_lines(df).collect()}
+    changed = {1: "first 1\nlast 1", 3: "first 3\nlast 3"} | {k: f"text {k}\n}}" for k in range(9, 20)}
+    assert got == dict(enumerate(texts)) | changed
+
+
 def test_back_off_probabilities_sum_to_one(spark):
     df = spark.createDataFrame([(k, " ".join(random.Random(k).choices("the a cat dog sat ran on mat".split(), k=12))) for k in range(40)], "doc_id long, text string")
     model = katz.word_model(katz.word_counts(df))
