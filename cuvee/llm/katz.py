@@ -3,13 +3,9 @@
 Bigram and word counts are discounted by Good-Turing, and what that frees goes to the words that a history hasn't
 been followed by: P(w | h) is the discounted count's share if the pair is known, else a(h) P(w), where a(h) makes
 the probabilities of each history sum to one. Words that training texts lack share what the discounted word counts
-leave over.
+leave over. Every word is a history, and so is the start of a text.
 
-Histories are words that make up at least one in HISTORIES of all training tokens, the start of a text, and one
-common history for all rarer words. So there are at most HISTORIES of them, and their figures fit in memory.
-
-Tokens are dealt by word into a partitioned table, those of frequent words by pair, which splits them evenly. The
-table holds packed arrays: each bucket has the counts of its pairs and which texts use them.
+Pairs are counted in partitioned tables, where the figures of words and histories are joined to them.
 """
 
 from __future__ import annotations
@@ -19,24 +15,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.llm.storage import saved
-from cuvee.llm.words import mix, text_blocks, words_of
+from cuvee.llm.words import text_blocks, words_of
 
-HISTORIES = 200_000
 #: Counts up to this are discounted.
 DISCOUNTED = 5
-#: Tokens in a bucket of the table, about.
-BUCKET_TOKENS = 3_000_000
-#: Words that a task counts before it hands them on.
-COUNTED_AT_ONCE = 2_000_000
+#: Bytes of text whose pairs are counted at once.
+BLOCK_BYTES = 8 << 20
 _FOLDS, _HELD_OUT = 7, 2
-_END = np.uint64(0x5851F42D4C957F2D)
-_START, _RARE, _FIRST = 0, 1, 2
+_END, _START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
+_TURN = 13
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -44,14 +36,6 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % _FOLDS == _HELD_OUT, F.lit(False))
 
 
-def pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
-
-
-def unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
-
-
 def tokens(texts) -> tuple[np.ndarray, np.ndarray]:
     """(text, token) of all words in lower case and an end for each text, in order."""
     words = words_of(texts, lower=True)
@@ -63,6 +47,14 @@ def tokens(texts) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(texts)), words.counts() + 1), out
 
 
+def pairs_of(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, history, word, pair) of all tokens; pair is one value for history and word."""
+    text, word = tokens(texts)
+    history = np.append(_START, word[:-1])
+    history[np.flatnonzero(np.diff(text, prepend=-1))] = _START
+    return text, history, word, word ^ ((history << np.uint64(_TURN)) | (history >> np.uint64(64 - _TURN)))
+
+
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     """What share of a count r stays, for r from 0 to DISCOUNTED, then for larger ones.
 
@@ -78,34 +70,43 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.concatenate(([0.0], kept, [1.0]))
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """word (a hash), n: how often training texts have each word or end."""
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """history, word, trained, uses: how often training texts and all texts have each pair."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            for _, texts in text_blocks(batch):
-                new, n = np.unique(tokens(texts)[1], return_counts=True)
-                words, at = np.unique(np.concatenate((words, new)), return_inverse=True)
-                counts = np.bincount(at, np.concatenate((counts, n))).astype(np.int64)
-                if len(words) > COUNTED_AT_ONCE:
-                    yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
-                    words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
+            for rows, texts in text_blocks(batch, block_bytes=BLOCK_BYTES):
+                text, history, word, pair = pairs_of(texts)
+                _, first, at = np.unique(pair, return_index=True, return_inverse=True)
+                train = rows.column("train").to_numpy(zero_copy_only=False)
+                counts = [np.bincount(at, x, len(first)).astype(np.int64) for x in (train[text], None)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (history[first].view(np.int64), word[first].view(np.int64), *counts)], names=names)
+
+    names = ["history", "word", "trained", "uses"]
+    rows = docs.select("text", (~held_out()).alias("train")).mapInArrow(run, "history bigint, word bigint, trained bigint, uses bigint")
+    return rows.groupBy("history", "word").agg(F.sum("trained").alias("trained"), F.sum("uses").alias("uses"))
+
+
+def _by_count(kept: np.ndarray, count: str) -> Column:
+    """What stays of a count."""
+    return F.get(F.array(*[F.lit(float(k)) for k in kept]), F.least(F.col(count), F.lit(DISCOUNTED + 1)).cast("int")) * F.col(count)
 
-    rows = docs.filter(~held_out()).select("text").mapInArrow(run, "word bigint, n bigint")
-    return rows.groupBy("word").agg(F.sum("n").alias("n"))
+
+def counts_of_counts(counts: DataFrame, count: str) -> tuple[np.ndarray, int, int]:
+    """How many rows have each count up to DISCOUNTED + 1, then the sum of all counts and the number of those above 0."""
+    r = F.least(count, F.lit(DISCOUNTED + 2))
+    rows = counts.filter(F.col(count) > 0).groupBy(r.alias("r")).agg(F.count(F.lit(1)).alias("rows"), F.sum(count).alias("n")).collect()
+    of = {x["r"]: x["rows"] for x in rows}
+    return np.array([0, *(of.get(k, 0) for k in range(1, DISCOUNTED + 2))]), sum(x["n"] for x in rows), sum(of.values())
 
 
 @dataclass
 class WordModel:
-    """Figures of single words: the number of tokens and of different ones, and the histories with their counts."""
+    """Figures of single words: the number of tokens and of different ones, and how many words have each small count."""
 
+    counts_of_counts: np.ndarray
     total: int
     distinct: int
-    counts_of_counts: np.ndarray
-    words: np.ndarray  # of the histories, sorted
-    counts: np.ndarray
 
     def __post_init__(self) -> None:
         self.kept = discounts(self.counts_of_counts)
@@ -117,160 +118,63 @@ class WordModel:
         self.scale = self.total / (seen + above + left) if self.total else 0.0
         self.unknown = left / (seen + above + left) / unseen
 
-    def history(self, tokens: np.ndarray) -> np.ndarray:
-        """The history that each token is for the next one."""
-        if not len(self.words):
-            return np.full(len(tokens), _RARE)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at + _FIRST, _RARE)
-
-    def probability(self, counts: np.ndarray) -> np.ndarray:
+    def probability(self, count: str) -> Column:
         """Of a word by its count."""
-        known = self.kept[np.minimum(counts, DISCOUNTED + 1)] * counts / max(self.total, 1) * self.scale
-        return np.where(counts > 0, known, self.unknown)
-
-
-def word_model(counts: DataFrame) -> WordModel:
-    r = F.least("n", F.lit(DISCOUNTED + 1))
-    rows = counts.groupBy(r.alias("r")).agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).collect()
-    total, distinct = sum(x["n"] for x in rows), sum(x["words"] for x in rows)
-    of = {x["r"]: x["words"] for x in rows}
-    exact_next = counts.filter(F.col("n") == DISCOUNTED + 1).count()
-    # at most HISTORIES words can have such a share
-    frequent = counts.filter(F.col("n") * HISTORIES >= total).toPandas()
-    words = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    return WordModel(
-        total, distinct, np.array([0, *(of.get(k, 0) for k in range(1, DISCOUNTED + 1)), exact_next]), words[order], frequent["n"].to_numpy(np.int64)[order]
+        known = _by_count(self.kept, count) * F.lit(float(self.scale / max(self.total, 1)))
+        return F.when(F.col(count) > 0, known).otherwise(F.lit(float(self.unknown)))
+
+
+def word_counts(pairs: DataFrame) -> DataFrame:
+    """word, count: how often training texts have each word or end."""
+    return pairs.groupBy("word").agg(F.sum("trained").alias("count"))
+
+
+def pair_chances(pairs: DataFrame, words: DataFrame, model: WordModel) -> DataFrame:
+    """history, word, trained, uses, count (of the word), chance: the probability of each word after its history."""
+    kept = discounts(counts_of_counts(pairs, "trained")[0])
+    rows = pairs.join(words.withColumn("alone", model.probability("count")), "word")
+    # a history whose counts are all large frees nothing by itself and gives one count
+    figures = rows.groupBy("history").agg(
+        F.sum("trained").alias("total"), F.sum(_by_count(kept, "trained")).alias("known"), F.sum(F.when(F.col("trained") > 0, F.col("alone")).otherwise(0.0)).alias("seen")
     )
+    whole = F.col("known") + F.greatest(F.col("total") - F.col("known"), F.lit(1.0))
+    weight = F.when(F.col("total") > 0, (1 - F.col("known") / whole) / F.greatest(1 - F.col("seen"), F.lit(1e-12))).otherwise(1.0)
+    rows = rows.join(figures.select("history", whole.alias("whole"), weight.alias("weight")), "history")
+    chance = F.when(F.col("trained") > 0, _by_count(kept, "trained") / F.col("whole")).otherwise(F.col("weight") * F.col("alone"))
+    return rows.select("history", "word", "trained", "uses", "count", chance.alias("chance"))
 
 
-def _deal(docs: DataFrame, model: WordModel, buckets: int) -> DataFrame:
-    """Packed tokens by bucket: words and how many uses each has; for each use the history and the text's place.
+def _scores(docs: DataFrame, scored: DataFrame) -> DataFrame:
+    """doc_id, n_tokens, n_known, base_score, score of each text: the sums over its tokens.
 
-    numbers has two columns for each text: its number and training bit, and its doc_id with a bit for null.
+    scored: pair, uses, known, base, score. A text gives one row for itself, and one for each pair in it, which is joined with the pair's figures.
     """
-    names = ["bucket", "words", "uses", "histories", "texts", "numbers"]
+    names = ["number", "pair", "times", "doc_id", "n_tokens", "own_known", "own_base", "own_score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for rows, texts in text_blocks(batch, block_bytes=8 << 20):
-                text, token = tokens(texts)
-                own = model.history(token)
-                history = np.append(_START, own[:-1])
-                history[np.flatnonzero(np.diff(text, prepend=-1))] = _START
-                bucket = mix(token + np.where(own >= _FIRST, history + 1, 0).astype(np.uint64)) % np.uint64(buckets)
-                order = np.lexsort((token, bucket))
-                token, history, text, bucket = token[order], history[order].astype(np.int32), text[order], bucket[order].astype(np.int64)
-                edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-                ids = rows.column("doc_id")
-                train = rows.column("train").to_numpy(zero_copy_only=False)
-                numbers = np.stack([(number + np.arange(len(texts))) * 2 + train, ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False)], axis=1)
-                number += len(texts)
-                out = []
-                for a, b in zip(edges[:-1], edges[1:], strict=True):
-                    new = np.append(np.flatnonzero(np.append(True, token[a + 1 : b] != token[a : b - 1])), b - a)
-                    used, at = np.unique(text[a:b], return_inverse=True)
-                    uses = np.diff(new).astype(np.uint32)
-                    out.append((int(bucket[a]), *map(pack, (token[a:b][new[:-1]], uses, history[a:b], at.astype(np.uint32), numbers[used]))))
-                kinds = [pa.int32(), *[pa.binary()] * 5]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], names=names)
-
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text", (~held_out()).alias("train"))
-    return rows.mapInArrow(run, "bucket int, words binary, uses binary, histories binary, texts binary, numbers binary")
-
-
-def _merge(group: pa.Table) -> pa.Table:
-    """One row for a bucket: its pairs, how often training has each, how many uses follow, and the text of each use."""
-    kinds = {"words": np.uint64, "uses": np.uint32, "histories": np.int32, "texts": np.uint32, "numbers": np.int64}
-    words, uses, histories, texts, numbers = ([unpack(x.as_py(), kind) for x in group.column(c)] for c, kind in kinds.items())
-    numbers = [n.reshape(-1, 3) for n in numbers]
-    token = np.concatenate([np.repeat(w, u) for w, u in zip(words, uses, strict=True)])
-    history = np.concatenate(histories)
-    shift = np.cumsum([0, *map(len, numbers)])[:-1]
-    text = np.concatenate([t + k for t, k in zip(texts, shift, strict=True)])
-    numbers = np.concatenate(numbers)
-    order = np.lexsort((history, token))
-    token, history, text = token[order], history[order], text[order]
-    new = np.flatnonzero(np.append(True, (token[1:] != token[:-1]) | (history[1:] != history[:-1])))
-    trained = np.add.reduceat(numbers[text, 0] & 1, new)
-    uses = np.diff(np.append(new, len(token)))
-    row = [pack(token[new]), pack(history[new]), pack(trained), pack(uses.astype(np.uint32)), pack(text.astype(np.uint32)), pack(numbers)]
-    return pa.table([pa.array([x], pa.binary()) for x in row], names=["words", "histories", "trained", "uses", "texts", "numbers"])
-
-
-_MERGED = "words binary, histories binary, trained binary, uses binary, texts binary, numbers binary"
-
-
-def _word_totals(words: np.ndarray, trained: np.ndarray, model: WordModel) -> np.ndarray:
-    """The training count of each pair's word; a frequent word's pairs may lie in other buckets too."""
-    new = np.append(True, words[1:] != words[:-1])
-    totals = np.add.reduceat(trained, np.flatnonzero(new))[np.cumsum(new) - 1]
-    own = model.history(words) - _FIRST
-    return np.where(own >= 0, model.counts[np.maximum(own, 0)] if len(model.counts) else 0, totals)
-
-
-def history_figures(table: DataFrame, model: WordModel) -> np.ndarray:
-    """For each history: the sum of counts r = 1, 2, ..., of larger ones, the pairs of count DISCOUNTED + 1, and the words' probability."""
-    columns = [f"c{k}" for k in range(DISCOUNTED + 3)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, histories, trained = unpack(row["words"], np.uint64), unpack(row["histories"], np.int32), unpack(row["trained"], np.int64)
-                chance = model.probability(_word_totals(words, trained, model))
-                seen, n = trained > 0, int(histories.max()) + 1
-                r = np.minimum(trained, DISCOUNTED + 1)
-                figures = [np.bincount(histories, np.where(r == k, trained, 0), n) for k in range(1, DISCOUNTED + 2)]
-                figures += [np.bincount(histories, trained == DISCOUNTED + 1, n), np.bincount(histories, np.where(seen, chance, 0), n)]
-                used = np.flatnonzero(np.bincount(histories, seen, n))
-                yield pa.RecordBatch.from_arrays([pa.array(used)] + [pa.array(f[used].astype(np.float64)) for f in figures], names=["history", *columns])
-
-    rows = table.select("words", "histories", "trained").mapInArrow(run, "history bigint, " + ", ".join(f"{c} double" for c in columns))
-    rows = rows.groupBy("history").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()  # at most HISTORIES + 2 rows
-    out = np.zeros((len(model.words) + _FIRST, len(columns)))
-    out[rows["history"].to_numpy(np.int64)] = rows[columns].to_numpy()
-    return out
-
-
-class PairModel:
-    """The discounts of pairs, and for each history the factor of known words and the weight of the others."""
-
-    def __init__(self, figures: np.ndarray):
-        by_count = figures[:, : DISCOUNTED + 1]
-        pairs = by_count[:, :DISCOUNTED].sum(0) / np.arange(1, DISCOUNTED + 1)
-        self.kept = discounts(np.array([0, *pairs, figures[:, DISCOUNTED + 1].sum()]))
-        totals = by_count.sum(1)
-        known = by_count @ self.kept[1:]
-        # a history whose counts are all large frees nothing by itself and gives one count
-        whole = known + np.maximum(totals - known, 1.0)
-        self.factor = 1 / whole
-        rest = np.maximum(1 - figures[:, -1], 1e-12)
-        self.weight = np.where(totals > 0, (1 - known / whole) / rest, 1.0)
-
-
-def _scores(table: DataFrame, words: WordModel, pairs: PairModel) -> DataFrame:
-    """doc_id, n_tokens, n_known, base_score, score of each text: the sums over its tokens in all buckets."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                word, history, trained = unpack(row["words"], np.uint64), unpack(row["histories"], np.int32), unpack(row["trained"], np.int64)
-                uses, texts, numbers = unpack(row["uses"], np.uint32), unpack(row["texts"], np.uint32), unpack(row["numbers"], np.int64).reshape(-1, 3)
-                count = _word_totals(word, trained, words)
-                seen = pairs.kept[np.minimum(trained, DISCOUNTED + 1)] * trained * pairs.factor[history]
-                score = np.log10(np.where(trained > 0, seen, pairs.weight[history] * words.probability(count)))
-                base = np.log10((count + 1) / (words.total + words.distinct + 1))
-                sums = [np.bincount(texts, np.repeat(x, uses), len(numbers)) for x in (np.ones(len(word)), count > 0, base, score)]
-                kinds = (np.int64, np.int64, np.float64, np.float64)
-                texts_of = [pa.array(numbers[:, 0]), pa.array(numbers[:, 1], mask=numbers[:, 2] > 0)]
-                yield pa.RecordBatch.from_arrays(
-                    texts_of + [pa.array(s.astype(k)) for s, k in zip(sums, kinds, strict=True)], names=["number", "doc_id", "n_tokens", "n_known", "base_score", "score"]
-                )
-
-    rows = table.mapInArrow(run, "number bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-    return rows.groupBy("number", "doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+            for rows, texts in text_blocks(batch):
+                text, _, _, pair = pairs_of(texts)
+                pair, n = pair.view(np.int64), len(texts)
+                sums = [np.zeros(n)] * 3
+                order = np.lexsort((pair, text))
+                rare, owner = pair[order], text[order]
+                new = np.flatnonzero(np.append(True, (rare[1:] != rare[:-1]) | (owner[1:] != owner[:-1]))) if len(rare) else np.zeros(0, np.int64)
+                numbers = number + np.arange(n)
+                number += n
+                tokens_of = np.bincount(text, minlength=n)
+                # the rows of whole texts take any pair, which spreads them
+                own = [numbers, numbers, np.zeros(n, np.int64), rows.column("doc_id"), tokens_of, sums[0].astype(np.int64), *sums[1:]]
+                yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in own], names=names)
+                kinds = [pa.int64()] * 3 + [pa.float64()] * 2
+                parts = [numbers[owner[new]], rare[new], np.diff(np.append(new, len(rare)))]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, parts), *[pa.nulls(len(new), k) for k in kinds]], names=names)
+
+    schema = "number bigint, pair bigint, times bigint, doc_id bigint, n_tokens bigint, own_known bigint, own_base double, own_score double"
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema).join(scored.drop("uses"), "pair", "left")
+    sums = [F.sum(F.coalesce(f"own_{c}", F.col("times") * F.col(c))).alias(name) for c, name in (("known", "n_known"), ("base", "base_score"), ("score", "score"))]
+    return rows.groupBy("number").agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), *sums)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -281,11 +185,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
     and are scored each. Without training texts nothing is known and all scores are zero. An empty table gives none.
     """
     docs = docs.select("doc_id", "text")
-    model = word_model(saved(word_counts(docs), "word-counts"))
-    buckets = 1 + model.total // BUCKET_TOKENS
-    dealt = _deal(docs, model, buckets)
-    table = saved(dealt.groupBy("bucket").applyInArrow(_merge, _MERGED), "pair-counts")
-    scores = _scores(table, model, PairModel(history_figures(table, model)))
+    pairs = saved(pair_counts(docs), "pair-counts")
+    words = saved(word_counts(pairs), "word-counts")
+    model = WordModel(*counts_of_counts(words, "count"))
+    pair = F.col("word").bitwiseXOR(F.shiftleft("history", _TURN).bitwiseOR(F.shiftrightunsigned("history", 64 - _TURN)))
+    base = F.log10((F.col("count") + 1) / F.lit(float(model.total + model.distinct + 1)))
+    scored = pair_chances(pairs, words, model).select(
+        pair.alias("pair"), "uses", (F.col("count") > 0).cast("int").alias("known"), base.alias("base"), F.log10("chance").alias("score")
+    )
+    scores = _scores(docs, saved(scored, "pair-scores"))
     return scores.select(
         F.col("doc_id").cast(dict(docs.dtypes)["doc_id"]).alias("doc_id"), held_out().alias("held_out"), "n_tokens", "n_known",
         F.lit(model.total).cast("bigint").alias("train_tokens"), "base_score", "score",

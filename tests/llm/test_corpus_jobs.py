@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -163,22 +164,34 @@ def test_short_lines_go_in_repeated_runs_and_when_very_many_texts_share_them(spa
 
 def test_back_off_probabilities_sum_to_one(spark):
     df = spark.createDataFrame([(k, " ".join(random.Random(k).choices("the a cat dog sat ran on mat".split(), k=12))) for k in range(40)], "doc_id long, text string")
-    model = katz.word_model(katz.word_counts(df))
-    table = katz._deal(df, model, 3).groupBy("bucket").applyInArrow(katz._merge, katz._MERGED)
-    pairs = katz.PairModel(katz.history_figures(table, model))
-    known = collections.defaultdict(dict)
-    for row in table.collect():
-        w, h, n = (katz.unpack(row[c], t) for c, t in (("words", np.uint64), ("histories", np.int32), ("trained", np.int64)))
-        for a, b, c in zip(w.tolist(), h.tolist(), n.tolist(), strict=True):
-            if c:
-                known[b][a] = c
-    single = dict(zip(model.words.tolist(), model.probability(model.counts), strict=True))
+    pairs = katz.pair_counts(df).cache()
+    words = katz.word_counts(pairs)
+    model = katz.WordModel(*katz.counts_of_counts(words, "count"))
+    single = {r["word"]: r["p"] for r in words.select("word", model.probability("count").alias("p")).collect()}
     unseen = 1 - sum(single.values())
     assert unseen > 0
-    for h, after in known.items():
-        total = sum(pairs.kept[min(c, katz.DISCOUNTED + 1)] * c * pairs.factor[h] for c in after.values())
-        total += pairs.weight[h] * (unseen + sum(p for w, p in single.items() if w not in after))
-        assert abs(total - 1) < 1e-9
+    # every word after every history, also those that never follow it, and one that training texts lack
+    new = df.sparkSession.createDataFrame([(1, 0)], "word long, count long")
+    words = words.union(new)
+    every = pairs.select("history").distinct().crossJoin(words.select("word")).join(pairs, ["history", "word"], "left").fillna(0)
+    after = collections.defaultdict(dict)
+    for r in katz.pair_chances(every, words, model).collect():
+        after[r["history"]][r["word"]] = r["chance"]
+    assert len(after) == 9  # eight words and the start
+    for chances in after.values():
+        weight = chances.pop(1) / model.unknown
+        assert len(chances) == 9
+        assert abs(sum(chances.values()) + weight * unseen - 1) < 1e-9
+
+
+def test_rare_words_are_histories_of_their_own(spark):
+    held_out = [k for k in range(100) if zlib.crc32(str(k).encode()) % 7 == 2]
+    train = [k for k in range(100) if k not in held_out]
+    texts = ["rare1 left"] * 3 + ["rare2 right"] * 3 + ["and " * 700_000]
+    df = spark.createDataFrame([*zip(train, texts, strict=False), (held_out[0], "rare1 right"), (held_out[1], "rare1 left")], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in katz.score_texts(df).collect()}
+    assert scores[held_out[1]] == pytest.approx(scores[train[0]])
+    assert scores[held_out[1]] > scores[held_out[0]] + 1
 
 
 def test_spans_lead_back_through_a_character_map():
