@@ -5,7 +5,8 @@ been followed by: P(w | h) is the discounted count's share if the pair is known,
 the probabilities of each history sum to one. Words that training texts lack share what the discounted word counts
 leave over. Every word is a history, and so is the start of a text.
 
-Pairs are counted in partitioned tables, where the figures of words and histories are joined to them.
+Pairs are counted in partitioned tables, where the figures of words and histories are joined to them. The scores of
+the most frequent pairs, of which there is a bounded number, go to all tasks, so that no task gets every use of one.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from cuvee.llm.words import text_blocks, words_of
 
 #: Counts up to this are discounted.
 DISCOUNTED = 5
+#: A pair with at least one in so many uses is scored where the texts are read. There are at most so many of them.
+FREQUENT_PAIRS = 100_000
 #: Bytes of text whose pairs are counted at once.
 BLOCK_BYTES = 8 << 20
 _FOLDS, _HELD_OUT = 7, 2
@@ -147,8 +150,12 @@ def pair_chances(pairs: DataFrame, words: DataFrame, model: WordModel) -> DataFr
 def _scores(docs: DataFrame, scored: DataFrame) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score, score of each text: the sums over its tokens.
 
-    scored: pair, uses, known, base, score. A text gives one row for itself, and one for each pair in it, which is joined with the pair's figures.
+    scored: pair, uses, known, base, score. A text gives one row with the sums over its frequent pairs, and one for
+    each other pair in it, which is joined with the pair's figures.
     """
+    uses = scored.agg(F.sum("uses")).first()[0] or 0
+    frequent = scored.filter(F.col("uses") * FREQUENT_PAIRS >= uses).toPandas().sort_values("pair")  # at most FREQUENT_PAIRS rows
+    keys, figures = frequent["pair"].to_numpy(np.int64), frequent[["known", "base", "score"]].to_numpy(np.float64)
     names = ["number", "pair", "times", "doc_id", "n_tokens", "own_known", "own_base", "own_score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,9 +164,11 @@ def _scores(docs: DataFrame, scored: DataFrame) -> DataFrame:
             for rows, texts in text_blocks(batch):
                 text, _, _, pair = pairs_of(texts)
                 pair, n = pair.view(np.int64), len(texts)
-                sums = [np.zeros(n)] * 3
-                order = np.lexsort((pair, text))
-                rare, owner = pair[order], text[order]
+                at = np.minimum(np.searchsorted(keys, pair), len(keys) - 1)
+                here = keys[at] == pair if len(keys) else np.zeros(len(pair), bool)
+                sums = [np.bincount(text[here], figures[at[here], k], n).astype(np.float64) for k in range(3)]
+                order = np.lexsort((pair[~here], text[~here]))
+                rare, owner = pair[~here][order], text[~here][order]
                 new = np.flatnonzero(np.append(True, (rare[1:] != rare[:-1]) | (owner[1:] != owner[:-1]))) if len(rare) else np.zeros(0, np.int64)
                 numbers = number + np.arange(n)
                 number += n

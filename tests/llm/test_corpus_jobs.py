@@ -184,14 +184,18 @@ def test_back_off_probabilities_sum_to_one(spark):
         assert abs(sum(chances.values()) + weight * unseen - 1) < 1e-9
 
 
-def test_rare_words_are_histories_of_their_own(spark):
+def test_rare_words_are_histories_of_their_own(spark, monkeypatch):
     held_out = [k for k in range(100) if zlib.crc32(str(k).encode()) % 7 == 2]
     train = [k for k in range(100) if k not in held_out]
     texts = ["rare1 left"] * 3 + ["rare2 right"] * 3 + ["and " * 700_000]
     df = spark.createDataFrame([*zip(train, texts, strict=False), (held_out[0], "rare1 right"), (held_out[1], "rare1 left")], "doc_id long, text string")
-    scores = {r["doc_id"]: r["score"] for r in katz.score_texts(df).collect()}
-    assert scores[held_out[1]] == pytest.approx(scores[train[0]])
-    assert scores[held_out[1]] > scores[held_out[0]] + 1
+    results = []
+    for frequent in (katz.FREQUENT_PAIRS, 1):  # some pairs are scored with the texts, then all are joined
+        monkeypatch.setattr(katz, "FREQUENT_PAIRS", frequent)
+        results.append({r["doc_id"]: r["score"] for r in katz.score_texts(df).collect()})
+    assert results[0] == pytest.approx(results[1])
+    assert results[0][held_out[1]] == pytest.approx(results[0][train[0]])
+    assert results[0][held_out[1]] > results[0][held_out[0]] + 1
 
 
 def test_spans_lead_back_through_a_character_map():
