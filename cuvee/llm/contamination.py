@@ -1,8 +1,8 @@
 """Finds benchmark items in training texts, copied, edited or paraphrased.
 
-The rarest word n-grams of each item are seeds. Where a text holds a seed, the item is aligned with the words around
-it (Smith-Waterman); the alignment's score, as a share of what a full copy would score, tells a leak. Seeds are chosen
-by how often the corpus uses their words, so that every stretch of an item has one.
+All word n-grams of each item are seeds, as an edit may leave any of them. Where a text holds a seed, the item is
+aligned with the words around it (Smith-Waterman); the alignment's score, as a share of what a full copy would score,
+tells a leak.
 
 Benchmark items are the stated query set: they go to all tasks in blocks of bounded size, one pass over the texts each.
 """
@@ -16,13 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cuvee.llm.words import Texts, Words, text_blocks, words_of
 
 SEED_WORDS = 3
-#: Of so many seeds in a row the rarest is used.
-SEED_STRETCH = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: A leak scores at least this share of a full copy.
 MIN_SHARE = 0.5
@@ -69,23 +66,11 @@ class Items:
 
     ids: list
     words: Words
-    seeds: Lookup | None = None
-    seed_item: np.ndarray | None = None
-    seed_at: np.ndarray | None = None
 
-    def choose_seeds(self, uses: dict[int, int]) -> None:
-        """Takes the rarest of every SEED_STRETCH seeds in a row; uses has how often the corpus has each word."""
+    def __post_init__(self) -> None:
         at, hashes = self.words.ngrams(SEED_WORDS)
-        rarity = -np.log(np.array([uses.get(int(h), 0) for h in self.words.hashes.view(np.int64)]) + 1.0)
-        info = sum(rarity[at + k] for k in range(SEED_WORDS)) if len(at) else np.zeros(0)
-        item = self.words.text_of()[at]
-        chosen = np.zeros(len(at), bool)
-        for i in range(len(self.ids)):
-            a, b = np.searchsorted(item, [i, i + 1])
-            for k in range(a, max(a + 1, b - SEED_STRETCH + 1) if b > a else a):
-                chosen[k + np.argmax(info[k : min(k + SEED_STRETCH, b)])] = True
-        self.seeds, self.seed_item = Lookup(hashes[chosen]), item[chosen]
-        self.seed_at = (at - self.words.first[item])[chosen]
+        self.seeds, self.seed_item = Lookup(hashes), self.words.text_of()[at]
+        self.seed_at = at - self.words.first[self.seed_item]
 
 
 def align(items: list[np.ndarray], texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -161,28 +146,8 @@ def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
         yield Items(ids, _words(pa.array(texts, pa.string())))
 
 
-def count_uses(docs: DataFrame, items: Items) -> dict[int, int]:
-    """How often all texts together use each word of the items."""
-    words = np.unique(items.words.hashes)
-    known = Lookup(words)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(words), np.int64)
-        for batch in batches:
-            for rows, _ in text_blocks(batch):
-                total += np.bincount(known.find(_words(rows.column("text")).hashes)[1], minlength=len(words))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(words[used].view(np.int64)), pa.array(total[used])], names=["word", "n"])
-
-    counts = docs.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return {r["word"]: r["n"] for r in counts.collect()}  # at most one row for each word of the block
-
-
-def _prepared(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
-    for items in item_blocks(benchmark):
-        if len(items.words.hashes) >= SEED_WORDS:
-            items.choose_seeds(count_uses(docs, items))
-            yield items
+def _with_seeds(benchmark: DataFrame) -> Iterator[Items]:
+    return (items for items in item_blocks(benchmark) if len(items.seed_item))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -214,7 +179,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return run
 
-    for items in _prepared(docs, benchmark):
+    for items in _with_seeds(benchmark):
         found = found.union(docs.select("doc_id", "text").mapInArrow(finder(items), schema))
     return found
 
@@ -233,7 +198,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return run
 
     kept = docs
-    for items in _prepared(docs, benchmark):
+    for items in _with_seeds(benchmark):
         kept = kept.mapInArrow(cleaner(items), docs.schema)
     return kept
 

@@ -53,6 +53,15 @@ def test_every_job_takes_odd_rows_and_empty_tables(spark, docs):
     assert repeated_passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_items_are_found_when_their_rarest_words_are_replaced(spark):
+    common = words(90, 40)
+    item = [f"rare{k}" if k % 4 == 0 else common[k] for k in range(40)]
+    copy = [f"other{k}" if k % 4 == 0 else common[k] for k in range(40)]
+    docs = spark.createDataFrame([(1, " ".join(copy)), (2, " ".join(common[::-1] * 20))], "doc_id long, text string")
+    found = contamination.leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(1, 7)]
+
+
 def test_near_duplicates_equal_brute_force(docs):
     def shingles(text):
         w = WORD.findall((text or "").lower())
