@@ -2,7 +2,8 @@
 
 Mergeable quantile sketches (KLL) of several measures are built per language and source. A text fails when a
 measure lies far outside what is usual for its group: beyond the median by more than REACH times the distance
-from the median to the lowest tenth, or times a least spread if that is larger. A group with few texts uses the merged sketches of its whole language.
+from the median to the lowest tenth, or times a least spread if that is larger. The quantiles of a
+group are blended with those of its whole language, whose weight falls smoothly as the group grows.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from cuvee.llm.text_features import with_counts
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-#: Groups with fewer texts than this use the limits of their language.
-MIN_GROUP = 200
+#: In a group of so many texts its own quantiles and those of its language weigh the same.
+EVEN_GROUP = 200
 REACH = 4.0
 
 
@@ -53,9 +54,12 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     )
     langs = groups.groupBy("lang_key").agg(*[F.kll_merge_agg_double(m).alias(f"{m}_lang") for m in own])
     limits = groups.join(langs, "lang_key")
+    own_weight = F.col("n") / (F.col("n") + EVEN_GROUP)
     for m, (_, least, both) in own.items():
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(m)).otherwise(F.col(f"{m}_lang"))
-        low, mid = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5))
+        low, mid = (
+            own_weight * F.kll_sketch_get_quantile_double(m, F.lit(q)) + (1 - own_weight) * F.kll_sketch_get_quantile_double(f"{m}_lang", F.lit(q))
+            for q in (0.1, 0.5)
+        )
         limits = limits.withColumn(f"{m}_q", F.struct(low.alias("low"), mid.alias("mid")))
         q = F.col(f"{m}_q")
         # high values may themselves be junk, so the spread comes from the side where junk doesn't lie

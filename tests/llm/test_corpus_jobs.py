@@ -161,6 +161,16 @@ def test_repeated_lines_keep_the_first_copy(spark):
     assert got == {0: texts[0], 1: "new\n\ntwo", 2: ""}
 
 
+def test_one_more_text_does_not_change_the_limits_of_a_group(spark):
+    def text(k: int, length: int) -> str:
+        return " ".join("".join(random.Random(f"{k} {j}").choices("abcdefgh", k=length)) for j in range(40))
+
+    rows = [(k, text(k, 3), "en", "short words") for k in range(400)] + [(k, text(k, 9), "en", "long words") for k in range(400, 600)]
+    for n in (599, 600):
+        docs = spark.createDataFrame(rows[:n], "doc_id long, text string, lang string, source string")
+        assert quality_rules.quality_verdicts(docs).filter("kept").count() == n
+
+
 def test_short_lines_go_in_repeated_runs_and_when_very_many_texts_share_them(spark):
     pair, trio = ["a line of thirty characters...", "and one of twenty-six more"], ["twenty characters...", "other twenty chars..", "third of twenty ch.."]
     texts = ["\n".join([f"first {k}", *run, f"last {k}"]) for k, run in enumerate((pair, pair, trio, trio, ["yes", "no"], ["yes", "no"], ["by chance"], ["by chance"]))]
