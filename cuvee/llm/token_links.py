@@ -19,6 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -31,6 +32,8 @@ from cuvee.llm.words import Texts, text_blocks
 
 #: The byte-level tokenizer's merge ranks.
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: Texts of so many characters are cut into words before they are given to the byte-level tokenizer.
+LONG_TEXT = 500_000
 #: A chunk of bitmaps spans so many texts at most, as a place has 16 bits, and ends after about so many places.
 CHUNK_TEXTS, CHUNK_SIZE = 1 << 16, 4_000_000
 
@@ -63,11 +66,15 @@ class BytePairs:
 
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.model = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+        self.model, self.merges = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=table, special_tokens={}) for p in (SPLIT_PATTERN, r"(?s).+"))
         self.vocabulary = Vocabulary.of([token for token, _ in sorted(table.items(), key=lambda x: x[1])])
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self.model.encode_ordinary(" " + t) for t in texts]
+        return [self.model.encode_ordinary(" " + t) if len(t) < LONG_TEXT else self._encode_cut(" " + t) for t in texts]
+
+    def _encode_cut(self, text: str) -> list[int]:
+        """The same for a text whose runs of white space may be too long for the tokenizer's own pattern matching."""
+        return list(chain.from_iterable(self.merges.encode_ordinary(part.group()) for part in regex.finditer(SPLIT_PATTERN, text)))
 
 
 class Pieces:

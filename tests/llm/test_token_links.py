@@ -81,6 +81,16 @@ def test_figures_equal_plain_ones(docs, monkeypatch, texts, size):
     assert {k: tuple(r[c] for c in names) for k, r in got.items()} == dict(enumerate(expected))
 
 
+def test_long_texts_are_cut_alike(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_links.RANKS_FILE), "rb") as f:
+        model = token_links.BytePairs(f.read())
+    texts = [t for t in TEXTS if t]
+    usual = model.encode(texts)
+    monkeypatch.setattr(token_links, "LONG_TEXT", 0)
+    assert model.encode(texts) == usual
+    assert len(model.encode([" " * 2_000_000 + "x"])[0]) > 2
+
+
 def test_pair_counts(docs):
     folder = os.environ["TOKENIZER_DIR"]
     rows = token_links.linked(docs, os.path.join(folder, token_links.RANKS_FILE), os.path.join(folder, token_links.MODEL_FILE))
