@@ -347,7 +347,8 @@ def token_alignment(docs: DataFrame, ranks_path: str, model_path: str) -> DataFr
     counts = saved(pair_counts(rows), "pair-counts")
     # one row for each id of the vocabulary at most
     highest = F.broadcast(counts.groupBy("b_id").agg(F.max("n_links").alias("highest")))
-    counts = counts.join(highest, "b_id").select("a_id", "b_id", "n_links", (F.col("n_links") == F.col("highest")).alias("best"))
+    # as a table, Spark knows its size and sends it to all tasks only if it is small
+    counts = saved(counts.join(highest, "b_id").select("a_id", "b_id", "n_links", (F.col("n_links") == F.col("highest")).alias("best")), "best-pairs")
     postings = rows.filter("texts is not null").select("chunk", "a_id", "b_id", "plane", "texts").join(counts, ["a_id", "b_id"])
     scores = _returned(postings.select("chunk", "plane", "texts", "n_links", "best"))
     texts = rows.filter("texts is null").select("chunk", "at", "doc_id", *_DOC, "groups_sha256")

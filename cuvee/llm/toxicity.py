@@ -74,37 +74,47 @@ def _means(values: np.ndarray, of: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(of, values, n) / np.maximum(np.bincount(of, minlength=n), 1)
 
 
-def telling(grams: Grams, toxic: np.ndarray) -> np.ndarray:
+def telling(blocks: list[Texts], toxic: np.ndarray) -> np.ndarray:
     """The buckets that texts of the two classes have in shares that differ by more than chance."""
-    having = np.zeros((2, BUCKETS))
-    order = np.argsort(grams.text[grams.word], kind="stable")
-    for part in np.split(order, np.cumsum(np.bincount(grams.text[grams.word], minlength=len(toxic)))[:-1]):
-        if len(part):
-            having[int(toxic[grams.text[grams.word[part[0]]]])][np.unique(grams.bucket[part])] += 1
+    having, text = np.zeros((2, BUCKETS)), 0
+    for texts in blocks:
+        grams = grams_of(texts)
+        of = grams.text[grams.word]
+        order = np.argsort(of, kind="stable")
+        for part in np.split(grams.bucket[order], np.cumsum(np.bincount(of, minlength=len(texts)))[:-1]):
+            having[int(toxic[text])][np.unique(part)] += 1
+            text += 1
     size = np.array([[(~toxic).sum()], [toxic.sum()]])
     share = having.sum(0) / size.sum()
     spread = np.sqrt(share * (1 - share) * (1 / size).sum())
     return np.flatnonzero(np.abs(having[1] / size[1] - having[0] / size[0]) > LEAST_SPREADS * spread)
 
 
+def shares(blocks: list[Texts], used: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, n-gram, share): how much each n-gram in use counts in the average of each text."""
+    place, out, text = np.full(BUCKETS, -1), [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
+    place[used] = np.arange(len(used))
+    for texts in blocks:
+        grams = grams_of(texts)
+        keep = place[grams.bucket] >= 0
+        word = grams.word[keep]
+        out.append((text + grams.text[word], place[grams.bucket[keep]], 1 / np.bincount(grams.word)[word] / np.bincount(grams.text)[grams.text[word]]))
+        text += len(texts)
+    return tuple(np.concatenate(c) for c in zip(*out, strict=True))
+
+
 class ToxicityModel:
     """What each n-gram adds to the softmax margin, and the margin of a text without words."""
 
-    def __init__(self, texts: Texts, toxic: np.ndarray, weight: np.ndarray):
+    def __init__(self, blocks: list[Texts], toxic: np.ndarray, weight: np.ndarray):
         """Trains on texts with their class and weight."""
         self.margins = np.zeros(BUCKETS, np.float32)
         total = [float(weight[~toxic].sum()), float(weight[toxic].sum())]
         self.bias = float(np.log((total[1] + 0.5) / (total[0] + 9.5)))  # all there is to say without both classes
         if not all(total):
             return
-        grams = grams_of(texts)
-        used = telling(grams, toxic)
-        place = np.full(BUCKETS, -1)
-        place[used] = np.arange(len(used))
-        # each n-gram's share in the average of its text
-        share = 1 / np.bincount(grams.word)[grams.word] / np.bincount(grams.text)[grams.text[grams.word]]
-        keep = place[grams.bucket] >= 0
-        text, column, share = grams.text[grams.word[keep]], place[grams.bucket[keep]], share[keep]
+        used = telling(blocks, toxic)
+        text, column, share = shares(blocks, used)
 
         rng = np.random.default_rng(11)
         weight = weight / weight.sum()
@@ -113,7 +123,7 @@ class ToxicityModel:
         for step in range(1, STEPS + 1):
             vectors, softmax, bias = state
             side = softmax[:, 1] - softmax[:, 0]  # of two classes, only the difference matters
-            margin = np.bincount(text, share * (vectors @ side)[column], len(texts)) + bias[1] - bias[0]
+            margin = np.bincount(text, share * (vectors @ side)[column], len(toxic)) + bias[1] - bias[0]
             error = weight * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic)
             back = np.bincount(column, share * error[text], len(used))
             turn, off = vectors.T @ back, error.sum()
@@ -146,12 +156,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 31)) / float(1 << 31)
     wanted = F.when(F.col("toxic"), TEXTS_PER_CLASS / sizes.get(True, 1)).otherwise(TEXTS_PER_CLASS / sizes.get(False, 1))
     chosen = F.broadcast(known.filter(place < wanted))  # twice TEXTS_PER_CLASS at most, give or take chance
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").toArrow().combine_chunks()
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").toArrow()
     toxic = rows.column("toxic").to_numpy().astype(bool)
     weight = np.where(toxic, sizes.get(True, 0) / max(toxic.sum(), 1), sizes.get(False, 0) / max((~toxic).sum(), 1))
-    text = pa.RecordBatch.from_arrays([pa.concat_arrays(rows.column("text").chunks or [pa.array([], pa.string())])], names=["text"])
-    _, texts = next(text_blocks(text, block_bytes=1 << 62), (None, Texts(np.zeros(0, np.uint8), np.zeros(1, np.int64))))
-    return ToxicityModel(texts, toxic, weight)
+    blocks = [texts for batch in rows.select(["text"]).to_batches() for _, texts in text_blocks(batch, block_bytes=1 << 20)]
+    return ToxicityModel(blocks, toxic, weight)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
