@@ -303,35 +303,48 @@ def pair_counts(rows: DataFrame) -> DataFrame:
     return sizes.groupBy("a_id", "b_id").agg(F.sum("n_texts").alias("n_texts"), F.sum("n_links").alias("n_links"))
 
 
-def _returned(postings: DataFrame) -> DataFrame:
-    """chunk, at, n_best, count_sum of each text with links; postings: chunk, plane, texts, n_links and best of the pair."""
+def _returned(postings: DataFrame, counts: DataFrame) -> DataFrame:
+    """chunk, at, n_best, count_sum of each text with links.
+
+    postings: chunk, a_id, b_id, plane, texts. counts: a_id, b_id, n_links, best. The counts of a chunk's pairs travel to the
+    chunk as rows of their own, each just before the sets of its pair, so that the sets are moved only once.
+    """
+    known = postings.filter("plane = 0").select("chunk", "a_id", "b_id").join(counts, ["a_id", "b_id"])
+    rows = postings.unionByName(known.withColumn("plane", F.lit(-1)), allowMissingColumns=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, sums = None, np.zeros((2, CHUNK_TEXTS), np.int64)
+        number, sums, last = None, np.zeros((2, CHUNK_TEXTS), np.int64), np.zeros((2, 1), np.int64)
 
         def ended() -> pa.RecordBatch:
             at = np.flatnonzero(sums[1])
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(at), number, np.int64)), pa.array(at.astype(np.int32)), pa.array(sums[0][at]), pa.array(sums[1][at])], names=["chunk", "at", "n_best", "count_sum"]
-            )
+            columns = [np.full(len(at), number, np.int64), at.astype(np.int32), sums[0][at], sums[1][at]]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["chunk", "at", "n_best", "count_sum"])
 
         for batch in batches:
-            chunks = batch.column("chunk").to_numpy()
-            edges = np.flatnonzero(np.append(True, chunks[1:] != chunks[:-1])) if len(chunks) else []
-            for x, y in zip(edges, [*edges[1:], len(chunks)], strict=False):
+            if not len(batch):
+                continue
+            chunks, plane = batch.column("chunk").to_numpy(), batch.column("plane").to_numpy()
+            given = np.stack([pc.fill_null(batch.column(c).cast(pa.int64()), 0).to_numpy() for c in ("best", "n_links")])
+            given = np.concatenate([last, given], axis=1)
+            source = np.maximum.accumulate(np.where(plane < 0, np.arange(1, len(plane) + 1), 0))
+            worth = given[:, source]  # of a link of each row's pair
+            last, links = worth[:, -1:], 1 << np.maximum(plane - 1, 0).astype(np.int64)
+            edges = np.flatnonzero(np.append(True, chunks[1:] != chunks[:-1]))
+            for x, y in zip(edges, [*edges[1:], len(chunks)], strict=True):
                 if number is not None and number != chunks[x]:
                     yield ended()
                     sums[:] = 0
-                number, part = int(chunks[x]), batch.slice(x, y - x)
-                of, place = members(part.column("texts"))
-                links = 1 << np.maximum(part.column("plane").to_numpy() - 1, 0).astype(np.int64)
-                np.add.at(sums[0], place, (links * part.column("best").to_numpy(zero_copy_only=False))[of])
-                np.add.at(sums[1], place, (links * part.column("n_links").to_numpy())[of])
+                number = int(chunks[x])
+                sets = x + np.flatnonzero(plane[x:y] >= 0)
+                of, place = members(batch.column("texts").take(pa.array(sets)))
+                for total, value in zip(sums, worth * links, strict=True):
+                    np.add.at(total, place, value[sets][of])
         if number is not None:
             yield ended()
 
     # the texts of a chunk are a bounded number, and so are its pairs
-    return postings.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(run, "chunk bigint, at int, n_best bigint, count_sum bigint")
+    rows = rows.repartition("chunk").sortWithinPartitions("chunk", "a_id", "b_id", "plane")
+    return rows.mapInArrow(run, "chunk bigint, at int, n_best bigint, count_sum bigint")
 
 
 def token_alignment(docs: DataFrame, ranks_path: str, model_path: str) -> DataFrame:
@@ -347,10 +360,8 @@ def token_alignment(docs: DataFrame, ranks_path: str, model_path: str) -> DataFr
     counts = saved(pair_counts(rows), "pair-counts")
     # one row for each id of the vocabulary at most
     highest = F.broadcast(counts.groupBy("b_id").agg(F.max("n_links").alias("highest")))
-    # as a table, Spark knows its size and sends it to all tasks only if it is small
-    counts = saved(counts.join(highest, "b_id").select("a_id", "b_id", "n_links", (F.col("n_links") == F.col("highest")).alias("best")), "best-pairs")
-    postings = rows.filter("texts is not null").select("chunk", "a_id", "b_id", "plane", "texts").join(counts, ["a_id", "b_id"])
-    scores = _returned(postings.select("chunk", "plane", "texts", "n_links", "best"))
+    counts = counts.join(highest, "b_id").select("a_id", "b_id", "n_links", (F.col("n_links") == F.col("highest")).alias("best"))
+    scores = _returned(rows.filter("texts is not null").select("chunk", "a_id", "b_id", "plane", "texts"), counts)
     texts = rows.filter("texts is null").select("chunk", "at", "doc_id", *_DOC, "groups_sha256")
     filled = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_best", "count_sum")]
     return texts.join(scores, ["chunk", "at"], "left").select("doc_id", *_DOC, *filled, "groups_sha256")
