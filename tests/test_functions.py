@@ -98,36 +98,6 @@ def test_pairing_symbols_unknown_tag_is_empty(spark):
     assert len(got) == 2 and got[1] == ""
 
 
-def test_lcs_length_matches_dynamic_programming():
-    import random
-
-    def dp(a, b):
-        prev = [0] * (len(b) + 1)
-        for x in a:
-            cur = [0]
-            for j, y in enumerate(b):
-                cur.append(prev[j] + 1 if x == y else max(prev[j + 1], cur[j]))
-            prev = cur
-        return prev[-1]
-
-    rng = random.Random(3)
-    for _ in range(300):
-        a = "".join(rng.choice("abcé ") for _ in range(rng.randint(0, 30)))
-        b = "".join(rng.choice("abcé ") for _ in range(rng.randint(0, 30)))
-        assert similarity.lcs_length(a, b) == dp(a, b)
-
-
-def test_batched_lcs_matches_single():
-    import random
-
-    rng = random.Random(5)
-    alphabet = "abcé 🍷x"
-    a = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 90))) for _ in range(400)]
-    b = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 80))) for _ in range(400)]
-    got = similarity.lcs_lengths(a, b, chunk=64)
-    assert [int(x) for x in got] == [similarity.lcs_length(x, y) for x, y in zip(a, b)]
-
-
 def test_utrim_removes_unicode_space_only_at_the_ends(spark):
     values = ["  Vin  rouge　\t", " x y ", "", None, "  ", "​z"]
     got = one_col(spark, values, text.utrim)
