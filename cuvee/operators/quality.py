@@ -26,8 +26,8 @@ def unrated_rows(listings: DataFrame) -> DataFrame:
     return numbered(rows).select("report_no", "row_id", "name", "score")
 
 
-def problem_worklists(catalogue: DataFrame) -> DataFrame:
-    """Both worklists from the published catalogue before its fill: one row per (list, row).
+def problem_worklists(catalogue: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Both worklists from the published catalogue before its fill: one row per (list, row), with the text columns in keep.
 
     other_type: trimmed type is 'other' in any case. no_rating: the published score reading is 0
     (null, 'N/A' and unreadable scores included).
@@ -41,6 +41,7 @@ def problem_worklists(catalogue: DataFrame) -> DataFrame:
         F.coalesce("price", F.lit("N/A")).alias("price"),
     ]
     tail = [F.lit("").alias("corrected"), F.coalesce("url", F.lit("N/A")).alias("url")]
+    tail += [F.coalesce(c, F.lit("N/A")).alias(c) for c in keep]
     other = catalogue.filter(is_other).select(
         F.lit("other_type").alias("list"), *common, F.coalesce("type", F.lit("Other")).alias("current"), *tail
     )

@@ -9,8 +9,8 @@ from cuvee.operators import dedupe, publish, quality
 from cuvee.plans.common import Tables, newest_harvest
 from cuvee.plans.sql_parts import CURRENT_CATALOGUE, LISTING_CONTENT, trim_ws
 from cuvee.session import fresh_subdir
-from cuvee.sources import files
-from cuvee.sources.tables import LISTING_CONTENT_COLUMNS
+from cuvee.sources import files, worklists
+from cuvee.sources.tables import LISTING_CONTENT_COLUMNS, read_table
 
 # ---- duplicates --------------------------------------------------------------------------------------
 
@@ -213,6 +213,23 @@ FROM c WHERE coalesce(score_num, 0) = 0
 """
 
 
+def export_worklist_files(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes each worklist as one CSV file for people to fill in, and reads it and all returned files as correction rows.
+
+    The files go to <out>/no_rating and <out>/other_type, and a report on all files that were read to <out>/report. Without
+    out, a new folder under the shared folder is used.
+    """
+    t = Tables(spark, base)
+    out = out or fresh_subdir(spark, "worklist-files")
+    lists = quality.problem_worklists(publish.current_catalogue(t.listings(), t.shops()), keep=("type", "score"))
+    for kind in worklists.COLUMNS:
+        worklists.write_worklist(lists.filter(F.col("list") == kind), kind, f"{out}/{kind}")
+    written = worklists.read_back(spark, {kind: f"{out}/{kind}" for kind in worklists.COLUMNS})
+    parsed = worklists.parsed_worklists(written.unionByName(read_table(spark, base, "worklist_files"), allowMissingColumns=True))
+    worklists.file_report(parsed).write.parquet(f"{out}/report")
+    return worklists.correction_rows(parsed)
+
+
 def problem_counts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return quality.problem_counts(publish.current_catalogue(t.listings(), t.shops()))

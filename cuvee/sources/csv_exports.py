@@ -2,24 +2,46 @@
 
 from __future__ import annotations
 
-import csv
-import io
+import re
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LISTING_FIELDS = ("store", "name", "price", "url", "image_url", "type", "size", "score")
+_FIELD = re.compile(r'(?:"([^"]*+(?:""[^"]*+)*+)")?([^,\n]*)(,|\n|\Z)')
 _PARSED = "problem string, header array<string>, records array<array<string>>"
 
 
+def csv_records(text: str) -> Iterator[list[str]]:
+    """The fields of each line that isn't empty. Lines end with a line feed, with or without a carriage return before it.
+
+    A field in quotes may hold commas, line ends and doubled quotes; text after its last quote belongs to it. Elsewhere a
+    quote is plain text.
+    """
+    at, fields = 0, []
+    while at < len(text) or fields:
+        match = _FIELD.match(text, at)
+        quoted, plain, end = match.groups()
+        if quoted is None and plain.startswith('"'):
+            raise ValueError("a quote never closes")
+        if end == "\n":
+            plain = plain.removesuffix("\r")
+        fields.append(plain if quoted is None else quoted.replace('""', '"') + plain)
+        at = match.end()
+        if end != ",":
+            if len(fields) > 1 or plain or quoted is not None:
+                yield fields
+            fields = []
+
+
 def parse_csv(body: str | None, needed: str) -> tuple[str | None, list[str], list[list[str]]]:
     """(problem, header, records) of a file's text; a file with a problem has no records."""
     if body is None:
         return "absent", [], []
-    csv.field_size_limit(2**31 - 1)
     try:
-        lines = [line for line in csv.reader(io.StringIO(body.removeprefix("﻿"), newline=""), strict=True) if line]
-    except csv.Error as error:
+        lines = list(csv_records(body.removeprefix("\ufeff")))
+    except ValueError as error:
         return f"malformed: {error}", [], []
     header = lines[0] if lines else []
     if needed not in header:
@@ -35,13 +57,15 @@ def parsed_files(files: DataFrame, needed: str = "name") -> DataFrame:
     return files.withColumn("file", parse("body")).select(*[c for c in files.columns if c != "body"], "file.*")
 
 
+def field_of(column: str) -> Column:
+    """The field of a record under a header, the first one if it is repeated; null if either lacks it."""
+    return F.try_element_at("record", F.nullif(F.array_position("header", column), F.lit(0)).cast("int"))
+
+
 def export_rows(parsed: DataFrame) -> DataFrame:
     """One all-text listing row per record, numbered from 1 in its file; empty and missing fields are null."""
     rows = parsed.select("file_id", "source", "exported_at", "header", F.posexplode("records").alias("at", "record"))
-    fields = [
-        F.nullif(F.try_element_at("record", F.nullif(F.array_position("header", c), F.lit(0)).cast("int")), F.lit("")).alias(c)
-        for c in LISTING_FIELDS
-    ]
+    fields = [F.nullif(field_of(c), F.lit("")).alias(c) for c in LISTING_FIELDS]
     return rows.select("file_id", (F.col("at") + 1).cast("long").alias("record_no"), "source", "exported_at", *fields)
 
 
