@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuvee.functions.names import bottle_size, wine_type
+from cuvee.operators import harvest
 from cuvee.operators.listings import shop_columns
 from cuvee.plans.common import Tables
+from cuvee.session import fresh_subdir
 from cuvee.sources.pages import clean_price_text, extract_blocks, tile_items
 
 # Order in which a source's pages were harvested: fetch time, then page identity, then block position.
@@ -131,3 +133,14 @@ def harvest_page_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def json_item_from_tile(spark: SparkSession, base: str) -> DataFrame:
     return tile_items(Tables(spark, base).pages())
+
+
+def append_page_harvest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Adds the products on all listing pages as a new harvest to the listings and returns its rows.
+
+    Added harvests lie in <out>, a table with all columns of the listings and a folder for each harvest; run again with the
+    same pages and out, the job adds nothing. Without out, a new folder under the shared folder is used.
+    """
+    t = Tables(spark, base)
+    rows = harvest.append_harvest(t.pages(), t.shops(), t.listings(), out or fresh_subdir(spark, "added-harvests"))
+    return rows.select("row_id", "harvest_no", "source", "name", "price", "url", "type", "size", "score")
