@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuvee.sources.tables import LISTING_SCHEMA
+
 from cuvee.functions.text import utrim
 
 
@@ -56,15 +58,13 @@ def correction_table(score_corrections: DataFrame, type_corrections: DataFrame)
 
 def apply_corrections(listings: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every listing row with new_type/new_score and whether each changed (as text; null old differs)."""
+    # the exchange between the corrections' grouping and this join lets Spark split a very frequent name
+    corrections = corrections.filter("name is not null").withColumn("name", F.coalesce("name", F.lit("")))
     j = listings.join(corrections, "name", "left")
     type_changed = F.col("corr_type").isNotNull() & ~F.col("type").eqNullSafe(F.col("corr_type"))
     score_changed = F.col("corr_score").isNotNull() & ~F.col("score").eqNullSafe(F.col("corr_score"))
     return j.select(
-        "row_id",
-        "source",
-        "name",
-        "type",
-        "score",
+        *listings.columns,
         F.coalesce("corr_type", "type").alias("new_type"),
         F.coalesce("corr_score", "score").alias("new_score"),
         type_changed.alias("type_changed"),
@@ -94,6 +94,14 @@ def change_counts(applied: DataFrame) -> DataFrame:
     return g.withColumn("changes", F.col("type_changes") + F.col("score_changes"))
 
 
+def corrected_listings(applied: DataFrame) -> DataFrame:
+    """The listing rows, with their new type and score, of all sources in which a row changed."""
+    changed = applied.filter(F.col("type_changed") | F.col("score_changed")).select("source").distinct()
+    rows = applied.join(F.broadcast(changed), "source", "left_semi")
+    new = {"type": F.col("new_type").alias("type"), "score": F.col("new_score").alias("score")}
+    return rows.select([new.get(c, F.col(c)) for c in LISTING_SCHEMA.names])
+
+
 def affected_rows(listings: DataFrame, corrections: DataFrame) -> DataFrame:
     """Listing rows whose exact name has any correction, changed or not (a semi-join)."""
     return listings.join(corrections.select("name"), "name", "left_semi")
@@ -104,7 +112,7 @@ def correct_published_scores(catalogue: DataFrame, score_corrections: DataFrame)
     j = catalogue.join(score_corrections.select("name", F.col("score").alias("corr")), "name", "left")
     old = F.coalesce(F.col("score"), F.lit("N/A"))
     return j.select(
-        "row_id",
+        *catalogue.columns,
         F.coalesce("corr", old).alias("new_score"),
         (F.col("corr").isNotNull() & (F.col("corr") != old)).alias("changed"),
     )

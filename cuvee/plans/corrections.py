@@ -15,8 +15,9 @@ from cuvee.plans.sql_parts import (
     TYPE_CORRECTIONS,
     missing,
 )
-from cuvee.session import fresh_subdir
+from cuvee.session import computed, fresh_subdir
 from cuvee.sources import files
+from cuvee.sources.parts import PartTable, part_of
 
 
 def _corrections(t: Tables) -> tuple[DataFrame, DataFrame]:
@@ -45,8 +46,18 @@ def applied(spark: SparkSession, base: str) -> DataFrame:
     return corrections.apply_corrections(t.listings(), corrections.correction_table(score, wine_type))
 
 
-def apply_manual_corrections(spark: SparkSession, base: str) -> DataFrame:
-    return applied(spark, base).select("row_id", "name", "new_type", "new_score", "type_changed", "score_changed")
+def apply_manual_corrections(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the corrected listings, the change log and the counts to <out>/listings, /changes and /counts.
+
+    Only sources in which a row changed are written, and only if that differs from what <out> has of them. Without out, a new
+    folder under the shared folder is used.
+    """
+    out = out or fresh_subdir(spark, "corrected")
+    rows = computed(applied(spark, base))
+    PartTable(spark, f"{out}/listings", part_of("source")).replace(corrections.corrected_listings(rows), whole=False)
+    PartTable(spark, f"{out}/changes").replace(corrections.change_log(rows))
+    PartTable(spark, f"{out}/counts").replace(corrections.change_counts(rows))
+    return rows.select("row_id", "name", "new_type", "new_score", "type_changed", "score_changed")
 
 
 APPLY_MANUAL_CORRECTIONS_SQL = f"""
@@ -106,10 +117,15 @@ WHERE name IN (SELECT name FROM ({SCORE_CORRECTIONS}) UNION SELECT name FROM ({T
 """
 
 
-def correct_published_scores(spark: SparkSession, base: str) -> DataFrame:
+def correct_published_scores(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the catalogue with its corrected scores to <out>, if any score changed. Without out, to a new shared folder."""
     t = Tables(spark, base)
     score, _ = _corrections(t)
-    return corrections.correct_published_scores(publish.current_catalogue(t.listings(), t.shops()), score)
+    rows = computed(corrections.correct_published_scores(publish.current_catalogue(t.listings(), t.shops()), score))
+    if not rows.filter("changed").isEmpty():
+        catalogue = publish.with_numbers(rows.withColumn("score", F.col("new_score")))
+        PartTable(spark, out or fresh_subdir(spark, "corrected-catalogue")).replace(publish.publish_fill(catalogue))
+    return rows.select("row_id", "new_score", "changed")
 
 
 CORRECT_PUBLISHED_SCORES_SQL = f"""

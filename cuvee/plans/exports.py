@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.functions.text import is_missing
+from cuvee.session import computed, fresh_subdir
 from cuvee.sources.csv_exports import export_rows, load_report, parsed_files
+from cuvee.sources.parts import PartTable
 from cuvee.sources.tables import read_table
 
 #: The served sources in the order in which they win a link, with the store names that the catalogue shows.
@@ -43,5 +45,8 @@ def serving_catalogue(files: DataFrame) -> DataFrame:
     return first.select("name", filled["price"], "url", *[filled[c] for c in ("image_url", "type", "size", "score")], store)
 
 
-def load_serving_catalogue(spark: SparkSession, base: str) -> DataFrame:
-    return serving_catalogue(read_table(spark, base, "csv_exports"))
+def load_serving_catalogue(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Replaces the served catalogue in <out> as a whole and returns it. Without out, a new shared folder is used."""
+    rows = computed(serving_catalogue(read_table(spark, base, "csv_exports")))
+    PartTable(spark, out or fresh_subdir(spark, "served")).replace(rows)
+    return rows

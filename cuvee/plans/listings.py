@@ -13,20 +13,21 @@ from cuvee.operators import listings as ops
 from cuvee.operators.listings import with_store_filled
 from cuvee.operators.prices import price_periods
 from cuvee.plans.common import Tables
+from cuvee.session import computed, fresh_subdir
+from cuvee.sources.parts import PartTable, part_of
 
 
-def ingest_shop_listings(spark: SparkSession, base: str) -> DataFrame:
-    """Typed, valid listing rows; rows without a usable name go to quarantine (see `ingest_outputs`)."""
-    t = Tables(spark, base)
-    valid, _ = ops.ingest(t.listings(), t.shops())
-    return valid
-
+def ingest_shop_listings(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes typed rows to <out>/valid, rows without a usable name to <out>/quarantine and their numbers to <out>/counts.
 
-def ingest_outputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(valid rows, quarantined rows with reason, counts per source) of one ingest run."""
-    t = Tables(spark, base)
-    valid, quarantine = ops.ingest(t.listings(), t.shops())
-    return valid, quarantine, ops.ingest_counts(valid, quarantine)
+    Returns the typed rows. Without out, a new folder under the shared folder is used.
+    """
+    t, out = Tables(spark, base), out or fresh_subdir(spark, "ingested")
+    valid, quarantine = map(computed, ops.ingest(t.listings(), t.shops()))
+    PartTable(spark, f"{out}/valid", part_of("source")).replace(valid)
+    PartTable(spark, f"{out}/quarantine").replace(quarantine)
+    PartTable(spark, f"{out}/counts").replace(ops.ingest_counts(valid, quarantine))
+    return valid
 
 
 def classify_type(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cuvee.functions import display
 from cuvee.operators import notes
 from cuvee.plans.common import Tables, default_device
+from cuvee.session import computed, fresh_subdir
 from cuvee.sources import notes_store as store
+from cuvee.sources.parts import PartTable, part_of
 
 # ---- reference SQL fragments -------------------------------------------------------------------------
 
@@ -67,9 +69,14 @@ FROM kept WHERE action = 'rate' GROUP BY device_id, name
 # ---- validation and folds ----------------------------------------------------------------------------
 
 
-def valid_patch_split(spark: SparkSession, base: str) -> DataFrame:
-    """Every distinct event with its rejection reason; rejected ones belong in quarantine."""
-    return notes.validate(Tables(spark, base).note_events()).select("event_id", "action", "valid", "reason")
+def valid_patch_split(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every distinct event with its rejection reason; rejected events are written to <out>/quarantine.
+
+    Without out, a new folder under the shared folder is used.
+    """
+    events = computed(notes.validate(Tables(spark, base).note_events()))
+    PartTable(spark, f"{out or fresh_subdir(spark, 'events')}/quarantine").replace(events.filter("not valid").drop("valid"))
+    return events.select("event_id", "action", "valid", "reason")
 
 
 VALID_PATCH_SPLIT_SQL = f"SELECT event_id, action, reason IS NULL AS valid, reason FROM ({_CHECKED})"
@@ -103,9 +110,16 @@ def device_notes_latest(spark: SparkSession, base: str) -> DataFrame:
 DEVICE_NOTES_LATEST_SQL = f"SELECT device_id, name, pairings, description FROM ({_FOLD}) WHERE kind = 'notes'"
 
 
-def fold_note_events(spark: SparkSession, base: str) -> DataFrame:
-    ev = Tables(spark, base).note_events()
-    return notes.note_state(notes.server_notes(ev), notes.reset_aware_fold(ev))
+def fold_note_events(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Replaces the state tables in <out>/state by those of all events, and writes rejected events to <out>/quarantine.
+
+    A row's scope (server, notes or rating) is its table. Without out, a new folder under the shared folder is used.
+    """
+    ev, out = Tables(spark, base).note_events(), out or fresh_subdir(spark, "note-tables")
+    state = computed(notes.note_state(notes.server_notes(ev), notes.reset_aware_fold(ev)))
+    PartTable(spark, f"{out}/state", part_of("scope")).replace(state)
+    PartTable(spark, f"{out}/quarantine").replace(notes.validate(ev).filter("not valid").drop("valid"))
+    return state
 
 
 FOLD_NOTE_EVENTS_SQL = f"""
@@ -239,11 +253,16 @@ def latest_notes_store(spark: SparkSession, base: str) -> DataFrame:
     return store.latest_notes_store(Tables(spark, base).snapshots())
 
 
-def restore_notes_store(spark: SparkSession, base: str) -> DataFrame:
-    """The newest readable notes store with every server patch made since it was written."""
+def restore_notes_store(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The newest readable notes store with every server patch made since it was written, also saved as a notes store file.
+
+    The file lies in the folder <out>, which must be new. Without out, a new folder under the shared folder is used.
+    """
     t = Tables(spark, base)
     since = store.newest_usable(t.snapshots()).select(F.unix_micros("written_at")).first()[0]
     events = t.note_events()
     if since is not None:  # as a value, so that the filter reaches the scan
         events = events.filter(F.col("ts") > F.timestamp_micros(F.lit(since)))
-    return notes.patched_store(store.latest_notes_store(t.snapshots()), events)
+    restored = computed(notes.patched_store(store.latest_notes_store(t.snapshots()), events))
+    store.save_notes_store(restored, out or f"{fresh_subdir(spark, 'notes-store')}/store")
+    return restored

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: adaptive execution (runtime broadcast of small join sides, partition
 # coalescing and skew-join splitting of hot keys) and UTC session time.
@@ -54,6 +54,12 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().removeprefix("file:")
 
 
+def computed(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared folder for all that read them."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_subdir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")

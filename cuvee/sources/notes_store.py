@@ -69,3 +69,19 @@ def latest_notes_store(snapshots: DataFrame) -> DataFrame:
     newest = newest_usable(snapshots).select("snapshot_id")
     rows = parse_notes_store(snapshots)
     return rows.join(F.broadcast(newest), "snapshot_id").select("name", "pairings", "description")
+
+
+def save_notes_store(rows: DataFrame, path: str) -> None:
+    """Writes rows (name, pairings, description) as one JSON object in one file of a new folder, a line for each name.
+
+    Names must differ. The lines are made and sorted in many tasks; the one that writes the file only passes them on.
+    """
+    named = rows.filter("name is not null")
+    first = named.agg(F.min("name")).first()[0]
+    value = F.to_json(F.struct(F.coalesce("pairings", F.array().cast("array<string>")).alias("pairings"), F.coalesce("description", F.lit("")).alias("description")))
+    # a name as JSON: the only element of an array, without the brackets
+    key = F.to_json(F.array("name"))
+    entry = F.concat(F.when(F.col("name") == first, "").otherwise(","), F.substr(key, F.lit(2), F.length(key) - 2), F.lit(": "), value)
+    edges = rows.sparkSession.createDataFrame([(0, None, "{"), (2, None, "}")], "at int, name string, line string")
+    lines = edges.union(named.select(F.lit(1), "name", entry))
+    lines.orderBy("at", "name").coalesce(1).select("line").write.text(path)
