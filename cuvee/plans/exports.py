@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.functions.text import is_missing
-from cuvee.session import computed, fresh_subdir
+from cuvee.session import fresh_subdir
 from cuvee.sources.csv_exports import export_rows, load_report, parsed_files
 from cuvee.sources.parts import PartTable
 from cuvee.sources.tables import read_table
@@ -47,6 +47,4 @@ def serving_catalogue(files: DataFrame) -> DataFrame:
 
 def load_serving_catalogue(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Replaces the served catalogue in <out> as a whole and returns it. Without out, a new shared folder is used."""
-    rows = computed(serving_catalogue(read_table(spark, base, "csv_exports")))
-    PartTable(spark, out or fresh_subdir(spark, "served")).replace(rows)
-    return rows
+    return PartTable(spark, out or fresh_subdir(spark, "served")).put(serving_catalogue(read_table(spark, base, "csv_exports")))

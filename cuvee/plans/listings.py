@@ -13,7 +13,7 @@ from cuvee.operators import listings as ops
 from cuvee.operators.listings import with_store_filled
 from cuvee.operators.prices import price_periods
 from cuvee.plans.common import Tables
-from cuvee.session import computed, fresh_subdir
+from cuvee.session import fresh_subdir
 from cuvee.sources.parts import PartTable, part_of
 
 
@@ -23,9 +23,9 @@ def ingest_shop_listings(spark: SparkSession, base: str, out: str | None = None)
     Returns the typed rows. Without out, a new folder under the shared folder is used.
     """
     t, out = Tables(spark, base), out or fresh_subdir(spark, "ingested")
-    valid, quarantine = map(computed, ops.ingest(t.listings(), t.shops()))
-    PartTable(spark, f"{out}/valid", part_of("source")).replace(valid)
-    PartTable(spark, f"{out}/quarantine").replace(quarantine)
+    valid, quarantine = ops.ingest(t.listings(), t.shops())
+    valid = PartTable(spark, f"{out}/valid", part_of("source")).put(valid)
+    quarantine = PartTable(spark, f"{out}/quarantine").put(quarantine)
     PartTable(spark, f"{out}/counts").replace(ops.ingest_counts(valid, quarantine))
     return valid
 

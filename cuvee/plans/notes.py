@@ -116,8 +116,8 @@ def fold_note_events(spark: SparkSession, base: str, out: str | None = None) ->
     A row's scope (server, notes or rating) is its table. Without out, a new folder under the shared folder is used.
     """
     ev, out = Tables(spark, base).note_events(), out or fresh_subdir(spark, "note-tables")
-    state = computed(notes.note_state(notes.server_notes(ev), notes.reset_aware_fold(ev)))
-    PartTable(spark, f"{out}/state", part_of("scope")).replace(state)
+    state = notes.note_state(notes.server_notes(ev), notes.reset_aware_fold(ev))
+    state = PartTable(spark, f"{out}/state", part_of("scope")).put(state)
     PartTable(spark, f"{out}/quarantine").replace(notes.validate(ev).filter("not valid").drop("valid"))
     return state
 

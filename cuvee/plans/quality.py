@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cuvee.operators import dedupe, publish, quality
 from cuvee.plans.common import Tables, newest_harvest
 from cuvee.plans.sql_parts import CURRENT_CATALOGUE, LISTING_CONTENT, trim_ws
-from cuvee.session import computed, fresh_subdir
+from cuvee.session import fresh_subdir
 from cuvee.sources import files, worklists
 from cuvee.sources.parts import PartTable, part_of
 from cuvee.sources.tables import LISTING_CONTENT_COLUMNS, read_table
@@ -68,8 +68,7 @@ def remove_source_duplicates(spark: SparkSession, base: str, out: str | None = N
     Only sources that differ from what <out> has of them are written. Without out, a new shared folder is used.
     """
     out, rows = out or fresh_subdir(spark, "deduplicated"), Tables(spark, base).listings()
-    kept = computed(dedupe.remove_duplicates(rows, LISTING_CONTENT_COLUMNS))
-    PartTable(spark, f"{out}/listings", part_of("source")).replace(kept)
+    kept = PartTable(spark, f"{out}/listings", part_of("source")).put(dedupe.remove_duplicates(rows, LISTING_CONTENT_COLUMNS))
     PartTable(spark, f"{out}/counts").replace(dedupe.dedupe_counts(rows, kept))
     return kept.select("row_id", "source", "name", "harvest_no")
 
