@@ -91,16 +91,17 @@ class VersionedOutput:
             r = r.schema(schema)
         return r.parquet(self.version_path(v))
 
-    def read_versions(self, versions: list[int]) -> DataFrame | None:
-        """The union of the given versions, with the version number as column `v`."""
+    def read_versions(self, versions: list[int], schema: str | None = None) -> DataFrame | None:
+        """The union of the given versions, with the version number as column `v`; a schema must name that too."""
         if not versions:
             return None
         paths = [self.version_path(v) for v in versions]
-        return self.spark.read.option("basePath", self.root).parquet(*paths)
+        reader = self.spark.read.option("basePath", self.root)
+        return (reader.schema(schema) if schema else reader).parquet(*paths)
 
-    def read_all(self, below: int | None = None) -> DataFrame | None:
+    def read_all(self, below: int | None = None, schema: str | None = None) -> DataFrame | None:
         """The union of every published version (optionally only those below `below`)."""
-        return self.read_versions([v for v in self.committed() if below is None or v < below])
+        return self.read_versions([v for v in self.committed() if below is None or v < below], schema)
 
 
 def run_to_end(

@@ -2,7 +2,8 @@
 
 Each micro-batch keeps, per link, its smallest row_id in the batch (a grouped minimum, combined map-side),
 drops links already emitted by earlier batches (an anti join against the published output) and
-publishes the rest as the batch's own version. The output is the union of all published versions: every
+publishes the rest as the batch's own version. The output lies in buckets of links, and a batch reads only the
+buckets of its own links. The output is the union of all published versions: every
 link exactly once, at its first row. A replayed batch finds its version published and writes nothing.
 """
 
@@ -11,10 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.session import fresh_subdir
+from cuvee.session import computed, fresh_subdir
 from cuvee.streaming.common import VersionedOutput, run_to_end, stream_table
 
 
+#: The links seen so far are kept in so many buckets.
+BUCKETS = 64
+SEEN_SCHEMA = "url string, row_id bigint, name string, bucket int, v int"
+
+
 def first_links(batch: DataFrame) -> DataFrame:
     """Per link (not null, '' or '#'): url, its smallest row_id and that row's name."""
     ok = batch.filter(F.col("url").isNotNull() & ~F.col("url").isin("", "#"))
@@ -29,17 +35,18 @@ def first_seen_stream(listings_stream: DataFrame, out_dir: str, checkpoint: str,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if out.is_committed(batch_id):
             return
-        new = first_links(batch)
-        seen = out.read_all(below=batch_id)
+        new = computed(first_links(batch).withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(BUCKETS)).cast("int")))
+        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        seen = out.read_all(below=batch_id, schema=SEEN_SCHEMA)
         if seen is not None:
-            new = new.join(seen.select("url"), "url", "left_anti")
-        out.write(new, batch_id)
+            new = new.join(seen.filter(F.col("bucket").isin(*touched)).select("url"), "url", "left_anti")
+        out.write(new.hint("rebalance", "bucket"), batch_id, partition_by=["bucket"])
 
     return run_to_end(listings_stream, on_batch, checkpoint, stop_after_batches)
 
 
 def read_first_seen(spark: SparkSession, out_dir: str) -> DataFrame:
-    got = VersionedOutput(spark, out_dir).read_all()
+    got = VersionedOutput(spark, out_dir).read_all(schema=SEEN_SCHEMA)
     if got is None:
         return spark.createDataFrame([], "url string, row_id bigint, name string")
     return got.select("url", "row_id", "name")

@@ -118,3 +118,17 @@ def test_snapshot_stream_ends_with_export(spark, small, listings_split):
     kept, _ = carry.export_with_carried_scores(read_listings(spark, small))
     cols = ["row_id", "source", "name", "score"]
     assert rows_of(got, cols) == rows_of(kept, cols)
+
+
+def test_first_seen_reads_only_the_buckets_of_a_batch(spark, tmp_path):
+    """Made-up links: the second batch repeats one link, brings a new one, and the third brings nothing new."""
+    schema = "row_id long, url string, name string"
+    source = tmp_path / "links"
+    for k, rows in enumerate([[(k, f"/{k}", "n") for k in range(40)], [(50, "/3", "again"), (51, "/new", "n")], [(60, "/3", "again")]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(source))
+        stream = spark.readStream.schema(schema).parquet(str(source))
+        first_seen.first_seen_stream(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        got = {r["url"]: r["row_id"] for r in first_seen.read_first_seen(spark, str(tmp_path / "out")).collect()}
+        assert got == {f"/{k}": k for k in range(40)} | ({"/new": 51} if k else {})
+    assert [d for d in os.listdir(tmp_path / "out" / "v=1") if d.startswith("bucket=")] != []
+    assert len([d for d in os.listdir(tmp_path / "out" / "v=1") if d.startswith("bucket=")]) == 1
