@@ -9,7 +9,7 @@ figures gathered for each of their nodes, and are grown into trees in turn until
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -169,7 +169,7 @@ _COLUMNS = {
     "path": pa.binary(), "figures": pa.binary(),
     # the conversations that end at the node of a key, in parts
     "part_key": pa.binary(), "first_id": pa.int64(), "part": pa.string(), "digest": pa.string(),
-}
+}
 _SCHEMA = ", ".join(f"{c} {({pa.int64(): 'bigint', pa.string(): 'string', pa.binary(): 'binary'})[t]}" for c, t in _COLUMNS.items())
 _NODE = list(_COLUMNS)[:8]
 
@@ -227,7 +227,7 @@ class Run:
                 "conv_id": low[k], "depth": nodes.depth[k], "n_convs": n[k], "n_children": children[k], "n_leaves": leaves[k], "saved_tokens": saving[k],
                 "parent_conv_id": low[up] if up >= 0 and up not in shared else None, "parent_key": shared.get(up), "ends_sha256": ends,
                 "key": _key(self.paths[stops[k]]) if open_ends else keys.get(k),
-            }
+            }
         done = set()
         for way, path in zip(ways, (self.paths[0], self.paths[-1]), strict=False):
             known = np.array([[0, _NONE, 0, 0, 0] if k in done else [n[k], low[k], children[k], leaves[k], saving[k]] for k in way], np.int64)
@@ -276,7 +276,7 @@ def _first_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch([*out, *run.rows(first_level=True, alone=False)])
 
 
-def _next_level(alone: bool):
+def _next_level(alone: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Trees from rows (path, figures) in order."""
 
     def grown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
