@@ -10,15 +10,21 @@ words between the matches of a chain are then aligned, which gives the passage's
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.llm.words import mix, text_blocks, words_of
+from cuvee.llm.storage import saved
+from cuvee.llm.words import mix, repeated, text_blocks, words_of
 
 SEED_WORDS = 6
+#: The seeds are matched in so many shares, one after the other.
+SHARES = 2
+#: Bytes of text that are read at once, and of all texts for each part in which seeds are matched.
+BLOCK_BYTES, PART_BYTES = 8 << 20, 2 << 20
 #: Score of a match in a chain, and cost of each word that lies between matches in either text.
 SEED_SCORE, GAP_COST = 6.0, 0.2
 #: Two texts are compared if they share so many seeds; a chain has two places or more.
@@ -46,40 +52,66 @@ def occurrence(keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def seeds(docs: DataFrame) -> DataFrame:
-    """row, seed, at: the word runs of each text and where they begin."""
+def seeds(docs: DataFrame, parts: int, share: int) -> DataFrame:
+    """part, seeds, rows, places: the word runs of a block of texts that fall into each part, and where they begin.
+
+    The values of a block are packed. Of all parts every SHARES-th is made, from share on.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in text_blocks(batch):
+            for rows, texts in text_blocks(batch, block_bytes=BLOCK_BYTES):
                 words = words_of(texts, lower=True)
                 at, found = words.ngrams(SEED_WORDS)
                 text = words.text_of()[at]
-                found = found + occurrence(found ^ mix(text.astype(np.uint64))).astype(np.uint64)
-                place = pa.array((at - words.first[text]).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("row").take(pa.array(text)), pa.array(mix(found).view(np.int64)), place], names=["row", "seed", "at"]
-                )
-
-    return docs.select(_row_key(docs).alias("row"), "text").mapInArrow(run, "row bigint, seed bigint, at int")
+                found = mix(found + occurrence(found ^ mix(text.astype(np.uint64))).astype(np.uint64))
+                part = (found % np.uint64(parts)).astype(np.int32)
+                mine = np.flatnonzero(part % SHARES == share)
+                mine = mine[np.argsort(part[mine], kind="stable")]
+                at, found, text, part = at[mine], found[mine], text[mine], part[mine]
+                numbers, first = np.unique(part, return_index=True)
+                row = rows.column("row").to_numpy()[text]
+                packed = [_packed(x, first) for x in (found, row, (at - words.first[text]).astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([pa.array(numbers), *packed], names=["part", "seeds", "rows", "places"])
+
+    return docs.select(_row_key(docs).alias("row"), "text").mapInArrow(run, "part int, seeds binary, rows binary, places binary")
+
+
+def _packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The bytes of the values from each first one up to the next."""
+    return pa.array([values[a:b].tobytes() for a, b in zip(first, np.append(first[1:], len(values)), strict=True)], pa.binary())
+
+
+def _matched(part: pa.Table) -> pa.Table:
+    """row, source, at, source_at: the place of each seed in a text and in the first or last one that has it."""
+    seed, row, at = (np.frombuffer(b"".join(part.column(c).to_pylist()), t) for c, t in (("seeds", np.int64), ("rows", np.int64), ("places", np.int32)))
+    some = np.flatnonzero(repeated(seed))
+    some = some[np.lexsort((row[some], seed[some]))]
+    seed, row, at = seed[some], row[some], at[some]
+    new = np.flatnonzero(np.append(True, seed[1:] != seed[:-1])[: len(seed)])
+    sizes = np.diff(np.append(new, len(seed)))
+    first, last = np.repeat(new, sizes), np.repeat(new + sizes - 1, sizes)
+    # the smaller row is the source; the last text meets the first one once
+    later, between = np.flatnonzero(row != row[first]), np.flatnonzero((row != row[first]) & (row != row[last]))
+    own, source = np.append(later, last[between]), np.append(first[later], between)
+    return pa.table({"row": row[own], "source": row[source], "at": at[own], "source_at": at[source]})
 
 
 def matches(docs: DataFrame) -> DataFrame:
-    """row, source, and the places of the seeds that two texts share, of which one is the first or last to have them."""
-    found = seeds(docs)
-    # a text has each seed once
-    ends = found.groupBy("seed").agg(
-        F.min("row").alias("first"), F.min_by("at", "row").alias("first_at"), F.max("row").alias("last"), F.max_by("at", "row").alias("last_at")
-    )
-    ends = ends.filter("first != last").withColumn("seed", F.coalesce("seed", F.lit(0)))
-    # the smaller row is the source; the last text meets the first one once
-    with_first = F.when(F.col("row") != F.col("first"), F.struct("row", F.col("first").alias("source"), "at", F.col("first_at").alias("source_at")))
-    between = (F.col("row") != F.col("first")) & (F.col("row") != F.col("last"))
-    with_last = F.when(between, F.struct(F.col("last").alias("row"), F.col("row").alias("source"), F.col("last_at").alias("at"), F.col("at").alias("source_at")))
-    pairs = found.join(ends, "seed").filter("row != first").select(F.inline(F.array_compact(F.array(with_first, with_last))))
+    """row, source, and the places of the seeds that two texts share, of which one is the first or last to have them.
+
+    All seeds are matched, one share of them after the other, so that only one share at a time lies on the disks. A text has
+    each seed once, so that a seed of all texts is still a small part of a table's seeds.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = SHARES * (1 + size // (SHARES * PART_BYTES))
+    found = []
+    for share in range(SHARES):
+        dealt = seeds(docs, parts, share).repartition(max(parts // SHARES, docs.sparkSession.sparkContext.defaultParallelism), "part")
+        found.append(saved(dealt.groupBy("part").applyInArrow(_matched, "row bigint, source bigint, at int, source_at int"), "matched-seeds"))
     # no more places than one text has
     places = F.sort_array(F.collect_list(F.struct("at", "source_at"))).alias("places")
-    return pairs.groupBy("row", "source").agg(places).filter(F.size("places") >= MIN_SEEDS)
+    return reduce(DataFrame.union, found).groupBy("row", "source").agg(places).filter(F.size("places") >= MIN_SEEDS)
 
 
 def outline(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -94,6 +126,8 @@ def outline(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def chains(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     """The best chains of matches, each the indices of matches that rise in both texts; x is sorted."""
+    if len(x) > 1 and (x - y == x[0] - y[0]).all() and np.diff(x).max() <= SEED_WORDS:
+        return [np.arange(len(x))]  # an unbroken copy
     order = np.unique(y, return_inverse=True)[1] + 1
     size = int(order.max()) + 1
     tree = [(-np.inf, -1)] * size  # the best (score + cost so far, match) up to each place in the other text
@@ -186,7 +220,11 @@ def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[i
     where that leaves most others equal.
     """
     equal = SEED_WORDS
-    for x0, x1, y0, y1 in zip(x[:-1], x[1:], y[:-1], y[1:], strict=True):
+    # where the texts' distance stays the same, the words between the first and last match are compared at once
+    turns = np.flatnonzero(np.diff(x - y))
+    for i, j in zip(np.append(0, turns + 1), np.append(turns, len(x) - 1), strict=True):
+        equal += int(np.count_nonzero(a[x[i] : x[j]] == b[y[i] : y[j]]))
+    for x0, x1, y0, y1 in zip(x[turns], x[turns + 1], y[turns], y[turns + 1], strict=True):
         n = min(x1 - x0, y1 - y0)
         before = np.append(0, np.cumsum(a[x0 : x0 + n] == b[y0 : y0 + n]))
         after = np.append(0, np.cumsum((a[x1 - n : x1] == b[y1 - n : y1])[::-1]))[::-1]
@@ -208,7 +246,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     first or the last of them in the order of a hash, or with both; the earlier one is the source. Passages have 50 words or more, three quarters of them equal; words are counted from 0, and A to
     Z match in either case. Null, empty and short texts have none. Equal rows count as one text. An empty table gives an empty result.
     """
-    found = _chained(matches(docs))
+    found = saved(_chained(matches(docs)), "chains")
     sides = found.select("row", "low", "high").union(found.select("source", "source_low", "source_high"))
     words = _stretches(docs, sides)
     rows = found.join(words, ["row", "low", "high"]).withColumnRenamed("words", "own")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import collections
+import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -12,6 +14,7 @@ import pytest
 
 from cuvee.llm import contamination, katz, main_text, near_duplicates, piece_encoding, preference_quality, quality_rules, repeated_lines, repeated_passages, url_rules
 from cuvee.llm.components import components
+from cuvee.llm.storage import saved
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double, row string, key long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -148,6 +151,29 @@ def test_a_text_with_part_of_a_passage_does_not_hide_it(spark):
     assert all(r["n_words"] == 70 for r in found)
 
 
+def test_saved_tables_leave_nothing_shuffled_on_disk(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        return {f for f in map(str, disk.getAllFiles().mkString("\n").split("\n")) if f.endswith(".data")}
+
+    before = shuffled()
+    assert saved(spark.range(1000).repartition(3, "id"), "numbers").count() == 1000
+    until = time.time() + 20
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.1)
+    # counting shuffles one small file for each task that reads
+    assert not [f for f in shuffled() - before if os.path.getsize(f) > 500]
+
+
+def test_unbroken_copies_are_compared_at_once():
+    x = np.arange(0, 60, 6)
+    assert [c.tolist() for c in repeated_passages.chains(x, x + 9)] == [list(range(10))]
+    a = np.arange(80)
+    b = np.concatenate([np.full(9, 100), a[:33], [200], a[34:]])
+    assert repeated_passages.align(a, b, np.array([0, 6, 40, 60]), np.array([9, 15, 49, 69])) == (0, 80, 9, 89, 79)
+
+
 def test_chains_follow_the_order_of_both_texts():
     x, y = np.array([0, 5, 10, 12, 15]), np.array([0, 5, 90, 12, 15])
     assert [c.tolist() for c in repeated_passages.chains(x, y)] == [[0, 1, 3, 4]]
