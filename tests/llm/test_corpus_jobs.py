@@ -10,11 +10,13 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cuvee.llm import contamination, katz, main_text, near_duplicates, piece_encoding, preference_quality, quality_rules, repeated_lines, repeated_passages, url_rules
 from cuvee.llm.components import components
-from cuvee.llm.storage import saved
+from cuvee.llm.storage import saved, shared_folder
+from cuvee.llm.words import text_blocks
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double, row string, key long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -243,6 +245,29 @@ def test_rare_words_are_histories_of_their_own(spark, monkeypatch):
     assert results[0][held_out[1]] > results[0][held_out[0]] + 1
 
 
+def test_scores_are_those_of_the_tables_and_take_little_disk(spark):
+    vocabulary = words(3, 4000)
+    texts = [" ".join(random.Random(k).choices(vocabulary, k=3000)) for k in range(60)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2).cache()
+    folder = shared_folder(spark).removeprefix("file:")
+
+    def stored() -> int:
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+    before = stored()
+    got = {r["doc_id"]: r["score"] for r in katz.score_texts(df).collect()}
+    assert stored() - before < 8 * 3000 * len(texts)  # bytes; nearly all pairs are different ones
+
+    pairs = katz.pair_counts(df).cache()
+    singles = katz.word_counts(pairs)
+    rows = katz.pair_chances(pairs, singles, katz.WordModel(*katz.counts_of_counts(singles, "count"))).select("history", "word", "chance").collect()
+    chance = {(r["history"], r["word"]): r["chance"] for r in rows}
+    (_, block), = text_blocks(pa.RecordBatch.from_pydict({"text": texts}))
+    text, history, word, _ = katz.pairs_of(block)
+    scores = np.bincount(text, np.log10([chance[p] for p in zip(history.view(np.int64).tolist(), word.view(np.int64).tolist(), strict=True)]))
+    assert [got[k] for k in range(len(texts))] == pytest.approx(scores, rel=1e-6)
+
+
 def test_spans_lead_back_through_a_character_map():
     sentencepiece = pytest.importorskip("sentencepiece")
     maker = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
